@@ -8,13 +8,11 @@ one codegen'd projection; no operator collects rows to the driver.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions import parse_day, parse_decimal, valid_slot
+from meterflow.functions import parse_day, parse_decimal
 
 N_SLOTS = 96
 SLOT_COLUMNS = tuple(f"P{i}" for i in range(1, N_SLOTS + 1))
@@ -46,37 +44,47 @@ def _flag_column(export: DataFrame):
     return F.lit(None).cast("string")
 
 
-def _sum_columns(cols):
-    return reduce(lambda a, b: a + b, cols)
-
-
 def parse_export(export: DataFrame) -> DataFrame:
-    """Typed view of an export: ``id, date, flag, complete, slots_dec, valid``
-    plus the raw ``ID``, ``DATA_DATE`` and ``cells`` for quarantine.
+    """Typed view of an export: ``id, date, flag, complete, slots_dec, reason``
+    plus the raw ``raw_id``, ``raw_date`` and ``cells`` for quarantine.
 
     A slot is valid when its trimmed text is a finite decimal number >= 0; a
-    row is valid when its trimmed id is not empty, its day parses and all 96
-    slots are valid.
+    row is valid (``reason`` NULL) when its trimmed id is not empty, its day
+    parses and all 96 slots are valid.  Each cell is parsed once, into the
+    decimal array; validity is then read off that array.
     """
-    parsed = [parse_decimal(c) for c in SLOT_COLUMNS]
-    id_ = F.trim(F.col("ID"))
-    date = parse_day("DATA_DATE")
-    all_valid = reduce(lambda a, b: a & b, [valid_slot(p) for p in parsed])
     flag = _flag_column(export)
-    return export.select(
-        id_.alias("id"),
-        date.alias("date"),
+    typed = export.select(
+        F.trim(F.col("ID")).alias("id"),
+        parse_day("DATA_DATE").alias("date"),
         flag.alias("flag"),
-        F.coalesce(flag == "1", F.lit(False)).alias("complete"),
-        F.array(*parsed).alias("slots_dec"),
-        F.when(id_.isNull() | (id_ == ""), F.lit(REASON_EMPTY_ID))
-        .when(date.isNull(), F.lit(REASON_BAD_DATE))
-        .when(~all_valid, F.lit(REASON_BAD_SLOT))
-        .alias("reason"),
+        F.array(*[parse_decimal(c) for c in SLOT_COLUMNS]).alias("slots_dec"),
         F.col("ID").alias("raw_id"),
         F.col("DATA_DATE").alias("raw_date"),
         F.array(*[F.col(c) for c in SLOT_COLUMNS]).alias("cells"),
     )
+    bad_slot = F.exists("slots_dec", lambda x: x.isNull() | (x < 0))
+    reason = (
+        F.when(F.col("id").isNull() | (F.col("id") == ""), F.lit(REASON_EMPTY_ID))
+        .when(F.col("date").isNull(), F.lit(REASON_BAD_DATE))
+        .when(bad_slot, F.lit(REASON_BAD_SLOT))
+    )
+    return typed.select(
+        "id",
+        "date",
+        "flag",
+        F.coalesce(F.col("flag") == "1", F.lit(False)).alias("complete"),
+        "slots_dec",
+        reason.alias("reason"),
+        "raw_id",
+        "raw_date",
+        "cells",
+    )
+
+
+def slot_sum(col: str = "slots_dec"):
+    """Exact sum of a decimal slot array."""
+    return F.aggregate(col, F.lit(0).cast("decimal(38,6)"), lambda acc, x: acc + x)
 
 
 def curve_candidates(parsed: DataFrame) -> DataFrame:
@@ -107,12 +115,11 @@ def canonical_curves(export: DataFrame) -> DataFrame:
     Columns: ``id, date, complete, slots_dec (array<decimal>), usage_dec``.
     Identical valid rows count once; among distinct rivals the single row
     flagged complete wins; a meter-day with no single winner is dropped here
-    and reported by :func:`curve_quarantine`.
+    and reported in the quarantine of :func:`curve_ingest`.
     """
     cands = curve_candidates(parse_export(export))
     kept = cands.where(_is_kept())
-    usage = _sum_columns([F.col("slots_dec")[i] for i in range(N_SLOTS)])
-    return kept.select("id", "date", "complete", "slots_dec", usage.alias("usage_dec"))
+    return kept.select("id", "date", "complete", "slots_dec", slot_sum().alias("usage_dec"))
 
 
 def present_curves(canonical: DataFrame) -> DataFrame:
@@ -134,8 +141,7 @@ def curve_ingest(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     parsed = parse_export(export)
     cands = curve_candidates(parsed)
-    usage = _sum_columns([F.col("slots_dec")[i] for i in range(N_SLOTS)])
-    canonical = cands.where(_is_kept()).select("id", "date", "complete", "slots_dec", usage.alias("usage_dec"))
+    canonical = cands.where(_is_kept()).select("id", "date", "complete", "slots_dec", slot_sum().alias("usage_dec"))
     rejected = parsed.where(F.col("reason").isNotNull()).select(
         "raw_id", "raw_date", "flag", "cells", "reason"
     )
@@ -177,21 +183,23 @@ def assemble_features(export: DataFrame, on_invalid: str = "error") -> DataFrame
     Rows with an empty id or an unparseable day are always left out.
     """
     cols = feature_columns(export)
-    vals = [F.trim(F.col(c)).try_cast("double") for c in cols]
-    finite = [v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))) for v in vals]
+    raw = F.array(*[F.trim(F.col(c)).try_cast("double") for c in cols])
+
+    def finite(x):
+        return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+
     if on_invalid == "zero":
-        features = F.array(*[F.when(ok, v).otherwise(F.lit(0.0)) for v, ok in zip(vals, finite)])
+        features = F.transform(raw, lambda x: F.when(finite(x), x).otherwise(F.lit(0.0)))
         all_ok = F.lit(True)
     elif on_invalid in ("error", "skip"):
-        features = F.array(*vals)
-        all_ok = reduce(lambda a, b: a & b, finite)
+        features = raw
+        all_ok = F.forall("features", finite)
     else:
         raise ValueError(f"unknown on_invalid: {on_invalid}")
     id_ = F.trim(F.col("ID"))
     date = parse_day("DATA_DATE")
-    return export.select(id_.alias("id"), date.alias("date"), features.alias("features")).where(
-        all_ok & id_.isNotNull() & (id_ != "") & date.isNotNull()
-    )
+    typed = export.select(id_.alias("id"), date.alias("date"), features.alias("features"))
+    return typed.where(all_ok & F.col("id").isNotNull() & (F.col("id") != "") & F.col("date").isNotNull())
 
 
 def assign_row_key(df: DataFrame, order_cols: list[str], key: str = "key", num_partitions: int | None = None) -> DataFrame:
@@ -256,9 +264,8 @@ def curve_quality_report(export: DataFrame) -> DataFrame:
     id_ = F.trim(F.col("ID"))
     others = [c for c in export.columns if c != "ID"]
     flag = _flag_column(export)
-    bad_cells = _sum_columns(
-        [F.when(valid_slot(parse_decimal(c)), F.lit(0)).otherwise(F.lit(1)) for c in SLOT_COLUMNS]
-    )
+    slots = F.array(*[parse_decimal(c) for c in SLOT_COLUMNS])
+    bad_cells = F.size(F.filter(slots, lambda x: x.isNull() | (x < 0)))
     rows = export.select(id_.alias("id"), *others).where(F.col("id").isNotNull() & (F.col("id") != ""))
     distinct = rows.repartition("id").groupBy("id", *others).agg(F.count(F.lit(1)).alias("copies"))
     per_row = distinct.select(
