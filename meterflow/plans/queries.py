@@ -343,3 +343,91 @@ def typical_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """id, user_type, mean_usage, typical_usage, ratio."""
     return O.peer_comparison(_daily(spark, data_dir), _types(spark, data_dir))
+
+
+# --- clustering ------------------------------------------------------------------
+
+
+def cluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, date, prediction: canonical curves as 96-dimensional points, k = 3."""
+    from meterflow.operators.clustering import cluster_rows
+
+    points = C.present_curves(_canonical(spark, data_dir)).select("id", "date", "slots")
+    assigned, _ = cluster_rows(points, "slots")
+    return assigned.select("id", "date", "prediction")
+
+
+def cluster_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """key, id, date, prediction: prepared curves clustered on their features."""
+    from meterflow.operators.clustering import cluster_rows
+
+    prepared = C.prepare_curves(read_table(spark, data_dir, "load_curves"))
+    assigned, _ = cluster_rows(prepared, "features")
+    return assigned.select("key", "id", "date", "prediction")
+
+
+def kmeans_on_date_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """date, n, prediction: export days clustered by their curve count."""
+    from meterflow.operators.clustering import kmeans_on_counts
+
+    return kmeans_on_counts(C.curves_per_date(read_table(spark, data_dir, "load_curves")), "date")
+
+
+def kmeans_on_meter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, n, prediction: meters clustered by their curve count."""
+    from meterflow.operators.clustering import kmeans_on_counts
+
+    return kmeans_on_counts(C.curves_per_meter(read_table(spark, data_dir, "load_curves")), "id")
+
+
+def customer_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, prediction: meters clustered by their normalised load shape."""
+    from meterflow.operators.clustering import customer_shape_clusters as shapes
+
+    return shapes(_canonical(spark, data_dir))
+
+
+# --- regression and forecasts ----------------------------------------------------
+
+
+def train_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """prediction, label of the 30% hold-out of the labelled points."""
+    from meterflow.operators.regression import parse_libsvm_lines, train_regressor as fit
+
+    points = parse_libsvm_lines(read_table(spark, data_dir, "train_points"))
+    return fit(points).scored.select("prediction", "label")
+
+
+def regression_tree_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """tree, weight, node, is_leaf, prediction, feature, threshold, categories,
+    left, right, gain of the trained boosted trees."""
+    from meterflow.operators.regression import parse_libsvm_lines, train_regressor as fit, tree_nodes
+    from meterflow.sources import work_dir
+
+    run = fit(parse_libsvm_lines(read_table(spark, data_dir, "train_points")))
+    return tree_nodes(spark, run.model, work_dir(spark, "regression-model"))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, date, usage, forecast, naive over the last 14 dates."""
+    from meterflow.operators.regression import forecast_backtest as backtest
+
+    return backtest(_daily(spark, data_dir))
+
+
+def forecast_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, date, forecast for the day after each meter's last day."""
+    from meterflow.operators.regression import forecast_next_day
+
+    forecasts, _ = forecast_next_day(_daily(spark, data_dir))
+    return forecasts
+
+
+def usage_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, forecast, mean_usage, top_band, advice."""
+    from meterflow.operators.regression import forecast_next_day, usage_advice as advise
+
+    canonical = _canonical(spark, data_dir)
+    daily = U.daily_usage(canonical)
+    forecasts, _ = forecast_next_day(daily)
+    return advise(forecasts, daily, U.band_totals(canonical))
