@@ -109,6 +109,10 @@ def _is_kept():
     return (F.col("n_candidates") == 1) | (F.col("complete") & (F.col("n_complete") == 1))
 
 
+def _is_ambiguous():
+    return (F.col("n_candidates") > 1) & (F.col("n_complete") != 1)
+
+
 def canonical_curves(export: DataFrame) -> DataFrame:
     """One canonical curve per meter-day, with exact decimals kept.
 
@@ -138,6 +142,7 @@ def curve_ingest(export: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Quarantine holds every invalid row with its reason, and every candidate of
     a meter-day that has no single winner, with reason ``ambiguous_day``.
+    Rows superseded by a complete re-export of their day are simply replaced.
     """
     parsed = parse_export(export)
     cands = curve_candidates(parsed)
@@ -145,7 +150,7 @@ def curve_ingest(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = parsed.where(F.col("reason").isNotNull()).select(
         "raw_id", "raw_date", "flag", "cells", "reason"
     )
-    ambiguous = cands.where(~_is_kept()).select(
+    ambiguous = cands.where(_is_ambiguous()).select(
         F.col("id").alias("raw_id"),
         F.date_format("date", "yyyy/MM/dd").alias("raw_date"),
         F.when(F.col("complete"), F.lit("1")).otherwise(F.lit("0")).alias("flag"),

@@ -20,6 +20,9 @@ from meterflow.functions import iso_weekday, days_since_epoch
 MAX_ITER = 10
 MAX_DEPTH = 5
 MAX_CATEGORIES = 4
+# Candidate thresholds per continuous feature.  Usage spans four orders of
+# magnitude, so the default 32 bins leave the upper range almost unsplit.
+MAX_BINS = 256
 
 
 # --- labelled points ---------------------------------------------------------------
@@ -86,7 +89,13 @@ def train_regressor(points: DataFrame, train: float = 0.7, seed: int = 42, key_c
     indexed = indexer.transform(vec)
     fit_part, hold_part = hash_split(indexed, key_col, train, seed)
     gbt = GBTRegressor(
-        featuresCol="_idx", labelCol="label", predictionCol="prediction", maxIter=MAX_ITER, maxDepth=MAX_DEPTH, seed=seed
+        featuresCol="_idx",
+        labelCol="label",
+        predictionCol="prediction",
+        maxIter=MAX_ITER,
+        maxDepth=MAX_DEPTH,
+        maxBins=MAX_BINS,
+        seed=seed,
     )
     model = gbt.fit(fit_part)
     scored = model.transform(hold_part).select("prediction", "label", "features")
@@ -176,7 +185,13 @@ def _model_input(df: DataFrame) -> DataFrame:
 def fit_forecaster(train_rows: DataFrame, seed: int = 42) -> GBTRegressionModel:
     """10 boosted trees of depth <= 5, squared error, on the forecast features."""
     gbt = GBTRegressor(
-        featuresCol="_vec", labelCol="label", predictionCol="forecast", maxIter=MAX_ITER, maxDepth=MAX_DEPTH, seed=seed
+        featuresCol="_vec",
+        labelCol="label",
+        predictionCol="forecast",
+        maxIter=MAX_ITER,
+        maxDepth=MAX_DEPTH,
+        maxBins=MAX_BINS,
+        seed=seed,
     )
     return gbt.fit(_model_input(train_rows.where(F.col("prev_usage").isNotNull())))
 

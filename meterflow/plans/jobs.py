@@ -118,9 +118,20 @@ def curve_ingest_job(spark: SparkSession, input_path: str, table_path: str, quar
     return canonical
 
 
+# Stored canonical curve table; ``month`` (yyyy-MM) is the partition column.
+CURVE_TABLE_SCHEMA = (
+    "id string, date date, complete boolean, slots_dec array<decimal(18,6)>, usage_dec decimal(38,6), month string"
+)
+
+
 def read_curve_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Canonical curves of a stored table, with exact decimals."""
-    return spark.read.parquet(table_path).select("id", "date", "complete", "slots_dec", "usage_dec")
+    """Canonical curves of a stored table, with exact decimals.
+
+    The schema is given, so a table whose export was wholly rejected (and
+    which therefore holds no data files) reads as empty.
+    """
+    stored = spark.read.schema(CURVE_TABLE_SCHEMA).parquet(table_path)
+    return stored.select("id", "date", "complete", "slots_dec", "usage_dec")
 
 
 def upsert_curve_table(spark: SparkSession, table_path: str, batch_export: DataFrame, quarantine_path: str) -> DataFrame:
@@ -135,7 +146,7 @@ def upsert_curve_table(spark: SparkSession, table_path: str, batch_export: DataF
     """
     batch, quarantine = C.curve_ingest(batch_export)
     batch = batch.withColumn("month", F.date_format("date", "yyyy-MM"))
-    stored = spark.read.parquet(table_path)
+    stored = spark.read.schema(CURVE_TABLE_SCHEMA).parquet(table_path)
     touched = batch.select("month").distinct()
     current = stored.join(touched, "month", "left_semi")
     merged = C.merge_curves(current.select(*batch.columns), batch)
