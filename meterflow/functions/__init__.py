@@ -5,7 +5,14 @@ functions, so parsing and validation stay inside whole-stage codegen.
 """
 
 from meterflow.functions.text import clean_text, blank_to_null
-from meterflow.functions.numbers import VALUE_TYPE, parse_decimal, valid_slot
+from meterflow.functions.numbers import (
+    VALUE_TYPE,
+    column_array,
+    parse_decimal,
+    parse_decimal_array,
+    parse_double_array,
+    valid_slot,
+)
 from meterflow.functions.dates import (
     parse_day,
     parse_reading_time,
@@ -27,6 +34,9 @@ __all__ = [
     "blank_to_null",
     "VALUE_TYPE",
     "parse_decimal",
+    "parse_decimal_array",
+    "parse_double_array",
+    "column_array",
     "valid_slot",
     "parse_day",
     "parse_reading_time",

@@ -21,6 +21,27 @@ def parse_decimal(col) -> Column:
     return F.trim(c).try_cast(VALUE_TYPE)
 
 
+def parse_decimal_array(cols) -> Column:
+    """Array of ``VALUE_TYPE`` values parsed from text columns, in order.
+
+    Built as one SQL expression, so a wide export costs a single call to the
+    JVM instead of several per cell.
+    """
+    cells = ", ".join(f"try_cast(trim(`{c}`) AS {VALUE_TYPE.simpleString()})" for c in cols)
+    return F.expr(f"array({cells})")
+
+
+def parse_double_array(cols) -> Column:
+    """Array of doubles parsed from text columns, in order (NULL if invalid)."""
+    cells = ", ".join(f"try_cast(trim(`{c}`) AS double)" for c in cols)
+    return F.expr(f"array({cells})")
+
+
+def column_array(cols) -> Column:
+    """Array of the given columns' values, in order, as one SQL expression."""
+    return F.expr("array(" + ", ".join(f"`{c}`" for c in cols) + ")")
+
+
 def valid_slot(value: Column) -> Column:
     """A parsed slot value is valid when present and not negative."""
     return value.isNotNull() & (value >= 0)

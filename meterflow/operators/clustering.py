@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -88,9 +89,15 @@ def kmeans_fit(
 
 
 def cluster_rows(df: DataFrame, features_col: str = "features", k: int = 3, seed: int = 42, order=order_by_sum):
-    """``(assignments, centres)`` of a table of feature arrays."""
-    fit = kmeans_fit(df, features_col, k, seed, order=order)
-    return fit.assign(df), fit.centers_frame(df.sparkSession)
+    """``(assignments, centres)`` of a table of feature arrays.
+
+    The rows are persisted (memory, spilling to disk) before fitting, so the
+    pipeline that produced them runs once for the fit and the assignment; a
+    lost partition is recomputed from its lineage.
+    """
+    points = df.persist(StorageLevel.MEMORY_AND_DISK)
+    fit = kmeans_fit(points, features_col, k, seed, order=order)
+    return fit.assign(points), fit.centers_frame(df.sparkSession)
 
 
 def kmeans_on_counts(counts: DataFrame, key: str, k: int = 3, seed: int = 42) -> DataFrame:
@@ -110,11 +117,9 @@ def load_shapes(canonical: DataFrame) -> DataFrame:
     Meters whose total is zero have no shape.  Slot sums are partial
     aggregates, so the shuffle carries one row per meter and task.
     """
-    from meterflow.operators.curves import N_SLOTS
+    from meterflow.operators.usage import slot_sums
 
-    sums = canonical.groupBy("id").agg(
-        F.array(*[F.sum(F.col("slots_dec")[i]) for i in range(N_SLOTS)]).alias("_s")
-    )
+    sums = canonical.groupBy("id").agg(slot_sums().alias("_s"))
     total = F.aggregate("_s", F.lit(0).cast("decimal(38,6)"), lambda a, x: a + x)
     with_total = sums.select("id", "_s", total.alias("_t")).where(F.col("_t") > 0)
     shape = F.transform("_s", lambda x: x.cast("double") / F.col("_t").cast("double"))

@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions import parse_day, parse_decimal
+from meterflow.functions import column_array, parse_day, parse_decimal_array, parse_double_array
 
 N_SLOTS = 96
 SLOT_COLUMNS = tuple(f"P{i}" for i in range(1, N_SLOTS + 1))
@@ -58,10 +58,10 @@ def parse_export(export: DataFrame) -> DataFrame:
         F.trim(F.col("ID")).alias("id"),
         parse_day("DATA_DATE").alias("date"),
         flag.alias("flag"),
-        F.array(*[parse_decimal(c) for c in SLOT_COLUMNS]).alias("slots_dec"),
+        parse_decimal_array(SLOT_COLUMNS).alias("slots_dec"),
         F.col("ID").alias("raw_id"),
         F.col("DATA_DATE").alias("raw_date"),
-        F.array(*[F.col(c) for c in SLOT_COLUMNS]).alias("cells"),
+        column_array(SLOT_COLUMNS).alias("cells"),
     )
     bad_slot = F.exists("slots_dec", lambda x: x.isNull() | (x < 0))
     reason = (
@@ -188,7 +188,7 @@ def assemble_features(export: DataFrame, on_invalid: str = "error") -> DataFrame
     Rows with an empty id or an unparseable day are always left out.
     """
     cols = feature_columns(export)
-    raw = F.array(*[F.trim(F.col(c)).try_cast("double") for c in cols])
+    raw = parse_double_array(cols)
 
     def finite(x):
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
@@ -269,7 +269,7 @@ def curve_quality_report(export: DataFrame) -> DataFrame:
     id_ = F.trim(F.col("ID"))
     others = [c for c in export.columns if c != "ID"]
     flag = _flag_column(export)
-    slots = F.array(*[parse_decimal(c) for c in SLOT_COLUMNS])
+    slots = parse_decimal_array(SLOT_COLUMNS)
     bad_cells = F.size(F.filter(slots, lambda x: x.isNull() | (x < 0)))
     rows = export.select(id_.alias("id"), *others).where(F.col("id").isNotNull() & (F.col("id") != ""))
     distinct = rows.repartition("id").groupBy("id", *others).agg(F.count(F.lit(1)).alias("copies"))

@@ -63,11 +63,18 @@ def usage_by_weekday(daily: DataFrame) -> DataFrame:
     )
 
 
+def slot_sums(col: str = "slots_dec") -> F.Column:
+    """Aggregate: the element-wise sum of a 96-slot array column, as an array.
+
+    Written as 96 ``sum`` aggregates, so each is partial before the shuffle.
+    """
+    return F.expr("array(" + ", ".join(f"sum(`{col}`[{i}])" for i in range(N_SLOTS)) + ")")
+
+
 def _band_sum(lo: int, hi: int) -> F.Column:
-    acc = F.col("slots_dec")[lo - 1]
-    for i in range(lo, hi):
-        acc = acc + F.col("slots_dec")[i]
-    return acc
+    return F.aggregate(
+        F.slice("slots_dec", lo, hi - lo + 1), F.lit(0).cast("decimal(38,6)"), lambda acc, x: acc + x
+    )
 
 
 def band_totals(canonical: DataFrame) -> DataFrame:
@@ -134,10 +141,7 @@ def meter_load_profile(canonical: DataFrame) -> DataFrame:
     The 96 slot sums are partial aggregates of one ``groupBy``; rows are
     unpivoted only after the shuffle, one row per meter and slot.
     """
-    sums = canonical.groupBy("id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.array(*[F.sum(F.col("slots_dec")[i]) for i in range(N_SLOTS)]).alias("_sums"),
-    )
+    sums = canonical.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), slot_sums().alias("_sums"))
     exploded = sums.select("id", "_n", F.posexplode("_sums").alias("_pos", "_s"))
     return exploded.select(
         "id",

@@ -9,6 +9,7 @@ same tables without duplicates.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def cluster_table_job(spark: SparkSession, input_path: str, output_path: str | N
     cols = raw.columns
     feats = F.array(*[F.trim(F.col(c)).try_cast("double") for c in cols])
     finite = F.forall("features", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
-    points = raw.select(*cols, feats.alias("features")).where(finite)
+    points = raw.select(*cols, feats.alias("features")).where(finite).persist(StorageLevel.MEMORY_AND_DISK)
     fit = K.kmeans_fit(points, "features", k, seed)
     assigned = fit.assign(points)
     if output_path:
@@ -80,7 +81,7 @@ def cluster_curves_job(spark: SparkSession, input_path: str, output_path: str |
     """Prepare a load-curve export and cluster the daily curves: JSON lines
     ``key, id, date, features, prediction``; cluster sizes and centres at
     ``output + "_center"``."""
-    prepared = C.prepare_curves(scan_csv_header(spark, input_path))
+    prepared = C.prepare_curves(scan_csv_header(spark, input_path)).persist(StorageLevel.MEMORY_AND_DISK)
     fit = K.kmeans_fit(prepared, "features", k, seed)
     assigned = fit.assign(prepared)
     if output_path:
