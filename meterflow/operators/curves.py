@@ -87,30 +87,43 @@ def slot_sum(col: str = "slots_dec"):
     return F.aggregate(col, F.lit(0).cast("decimal(38,6)"), lambda acc, x: acc + x)
 
 
-def curve_candidates(parsed: DataFrame) -> DataFrame:
-    """Distinct valid rows per meter-day with the count of rivals.
+KEPT = "kept"
+AMBIGUOUS = "ambiguous"
 
-    The export is shuffled once, by ``(id, date)``: the de-duplication on the
-    full slot vector and the rival count both reuse that partitioning.
+
+def day_candidates(parsed: DataFrame) -> DataFrame:
+    """``id, date, cands``: the distinct valid curves of each meter-day, each
+    with its completeness flag.
+
+    One aggregation by meter-day; ``collect_set`` is combined map-side, so
+    exact repeats collapse before the shuffle however often a row is repeated,
+    and the set holds only the day's distinct candidates.
     """
     valid = parsed.where(F.col("reason").isNull())
-    distinct = (
-        valid.repartition("id", "date")
-        .groupBy("id", "date", "slots_dec")
-        .agg(F.max("complete").alias("complete"), F.count(F.lit(1)).alias("copies"))
-    )
-    w = Window.partitionBy("id", "date")
-    return distinct.withColumn("n_candidates", F.count(F.lit(1)).over(w)).withColumn(
-        "n_complete", F.sum(F.col("complete").cast("int")).over(w)
-    )
-
+    return valid.groupBy("id", "date").agg(F.collect_set(F.struct("slots_dec", "complete")).alias("cands"))
 
-def _is_kept():
-    return (F.col("n_candidates") == 1) | (F.col("complete") & (F.col("n_complete") == 1))
 
+def decide_days(cands: DataFrame) -> DataFrame:
+    """Resolve each meter-day's candidates.
 
-def _is_ambiguous():
-    return (F.col("n_candidates") > 1) & (F.col("n_complete") != 1)
+    One distinct curve is kept; among several, the single curve flagged
+    complete wins; otherwise the day is ``ambiguous``.  Columns: ``id, date,
+    status, complete, slots_dec, usage_dec, cands``.
+    """
+    distinct = F.array_distinct(F.transform("cands", lambda c: c["slots_dec"]))
+    flagged = F.array_distinct(F.transform(F.filter("cands", lambda c: c["complete"]), lambda c: c["slots_dec"]))
+    winner = F.when(F.size(distinct) == 1, F.get(distinct, 0)).when(F.size(flagged) == 1, F.get(flagged, 0))
+    decided = cands.select("id", "date", "cands", winner.alias("slots_dec"))
+    complete = F.exists("cands", lambda c: c["complete"] & (c["slots_dec"] == F.col("slots_dec")))
+    return decided.select(
+        "id",
+        "date",
+        F.when(F.col("slots_dec").isNotNull(), KEPT).otherwise(AMBIGUOUS).alias("status"),
+        F.when(F.col("slots_dec").isNotNull(), complete).alias("complete"),
+        "slots_dec",
+        slot_sum().alias("usage_dec"),
+        "cands",
+    )
 
 
 def canonical_curves(export: DataFrame) -> DataFrame:
@@ -121,9 +134,8 @@ def canonical_curves(export: DataFrame) -> DataFrame:
     flagged complete wins; a meter-day with no single winner is dropped here
     and reported in the quarantine of :func:`curve_ingest`.
     """
-    cands = curve_candidates(parse_export(export))
-    kept = cands.where(_is_kept())
-    return kept.select("id", "date", "complete", "slots_dec", slot_sum().alias("usage_dec"))
+    decided = decide_days(day_candidates(parse_export(export)))
+    return decided.where(F.col("status") == KEPT).select("id", "date", "complete", "slots_dec", "usage_dec")
 
 
 def present_curves(canonical: DataFrame) -> DataFrame:
@@ -145,16 +157,18 @@ def curve_ingest(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     Rows superseded by a complete re-export of their day are simply replaced.
     """
     parsed = parse_export(export)
-    cands = curve_candidates(parsed)
-    canonical = cands.where(_is_kept()).select("id", "date", "complete", "slots_dec", slot_sum().alias("usage_dec"))
+    decided = decide_days(day_candidates(parsed))
+    canonical = decided.where(F.col("status") == KEPT).select("id", "date", "complete", "slots_dec", "usage_dec")
     rejected = parsed.where(F.col("reason").isNotNull()).select(
         "raw_id", "raw_date", "flag", "cells", "reason"
     )
-    ambiguous = cands.where(_is_ambiguous()).select(
+    ambiguous = decided.where(F.col("status") == AMBIGUOUS).select(
+        "id", "date", F.explode("cands").alias("_c")
+    ).select(
         F.col("id").alias("raw_id"),
         F.date_format("date", "yyyy/MM/dd").alias("raw_date"),
-        F.when(F.col("complete"), F.lit("1")).otherwise(F.lit("0")).alias("flag"),
-        F.col("slots_dec").cast("array<string>").alias("cells"),
+        F.when(F.col("_c.complete"), F.lit("1")).otherwise(F.lit("0")).alias("flag"),
+        F.col("_c.slots_dec").cast("array<string>").alias("cells"),
         F.lit(REASON_AMBIGUOUS).alias("reason"),
     )
     return canonical, rejected.unionByName(ambiguous)
@@ -219,7 +233,15 @@ def assign_row_key(df: DataFrame, order_cols: list[str], key: str = "key", num_p
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    # Rows equal on every order column are interchangeable; a tiebreaker from
+    # their input position lets the range partitioner split a hot group of
+    # identical rows across partitions instead of sending it to one task.
+    keys = [*order_cols, "_tie"]
+    ordered = (
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+    )
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright("_mid", 33)
     )
@@ -263,8 +285,9 @@ def curves_per_meter(export: DataFrame) -> DataFrame:
 def curve_quality_report(export: DataFrame) -> DataFrame:
     """Per meter: rows, bad days, invalid cells, repeats, incomplete rows, days.
 
-    The export is shuffled once, by trimmed id; the exact-repeat count (over
-    all columns) and the per-meter totals both reuse that partitioning.
+    Exact repeats are counted by an aggregation over all columns, then rolled
+    up per meter; both aggregations combine map-side, so neither a massively
+    repeated row nor a meter with most of the rows lands whole in one task.
     """
     id_ = F.trim(F.col("ID"))
     others = [c for c in export.columns if c != "ID"]
@@ -272,7 +295,7 @@ def curve_quality_report(export: DataFrame) -> DataFrame:
     slots = parse_decimal_array(SLOT_COLUMNS)
     bad_cells = F.size(F.filter(slots, lambda x: x.isNull() | (x < 0)))
     rows = export.select(id_.alias("id"), *others).where(F.col("id").isNotNull() & (F.col("id") != ""))
-    distinct = rows.repartition("id").groupBy("id", *others).agg(F.count(F.lit(1)).alias("copies"))
+    distinct = rows.groupBy("id", *others).agg(F.count(F.lit(1)).alias("copies"))
     per_row = distinct.select(
         "id",
         "copies",

@@ -25,13 +25,12 @@ def customer_master_clean(master: DataFrame) -> DataFrame:
 
     Rows equal after cleaning count once.  When a user id still has several
     rows (a re-registration), each column whose values differ among them is
-    NULL and ``conflict`` is true.  The master is shuffled once, by user id;
-    the de-duplication and the per-customer aggregate both reuse that
-    partitioning.
+    NULL and ``conflict`` is true.  De-duplication and the per-customer
+    aggregate both combine map-side, so a user id repeated any number of times
+    never lands whole in one task.
     """
     cleaned = master.select(*[blank_to_null(c).alias(c) for c in MASTER_COLUMNS])
-    keyed = cleaned.where(F.col("user_id").isNotNull()).repartition("user_id")
-    distinct_rows = keyed.dropDuplicates(list(MASTER_COLUMNS))
+    distinct_rows = cleaned.where(F.col("user_id").isNotNull()).dropDuplicates(list(MASTER_COLUMNS))
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in MASTER_COLUMNS[1:]:
         aggs += [

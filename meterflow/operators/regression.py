@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -201,8 +202,9 @@ def forecast_backtest(daily: DataFrame, holdout_days: int = 14, seed: int = 42)
 
     Meter-days within the last ``holdout_days`` calendar dates of the data are
     held out; the rest train the model.  ``naive`` is the previous day's usage.
+    The features are persisted once for the fit and the scoring.
     """
-    feats = forecast_features(daily).where(F.col("prev_usage").isNotNull())
+    feats = forecast_features(daily).where(F.col("prev_usage").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     last = daily.agg(F.max("date")).first()[0]
     if last is None:
         return feats.select("id", "date", "usage", F.col("usage").alias("forecast"), F.col("prev_usage").alias("naive")).limit(0)
@@ -222,7 +224,7 @@ def forecast_next_day(daily: DataFrame, min_days: int = 8, seed: int = 42) -> tu
     day's usage, the mean of the 7 days before the forecast date and that
     date's weekday.
     """
-    feats = forecast_features(daily)
+    feats = forecast_features(daily).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_forecaster(feats, seed)
     last_rows = feats.where((F.col("date") == F.col("last_date")) & (F.col("n_days") >= min_days))
     nxt = F.date_add("date", 1)

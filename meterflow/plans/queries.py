@@ -427,7 +427,9 @@ def usage_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """id, forecast, mean_usage, top_band, advice."""
     from meterflow.operators.regression import forecast_next_day, usage_advice as advise
 
-    canonical = _canonical(spark, data_dir)
+    from pyspark import StorageLevel
+
+    canonical = _canonical(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     daily = U.daily_usage(canonical)
     forecasts, _ = forecast_next_day(daily)
     return advise(forecasts, daily, U.band_totals(canonical))

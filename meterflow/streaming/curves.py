@@ -15,26 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from meterflow.operators.curves import parse_export, slot_sum
+from meterflow.operators.curves import AMBIGUOUS, KEPT, day_candidates, decide_days, parse_export
 from meterflow.streaming.changelog import changelog_sink, read_latest
 
-KEPT = "kept"
-AMBIGUOUS = "ambiguous"
-
 
 def _decide(batch: DataFrame) -> DataFrame:
-    distinct = F.array_distinct(F.transform("cands", lambda c: c["slots_dec"]))
-    flagged = F.array_distinct(F.transform(F.filter("cands", lambda c: c["complete"]), lambda c: c["slots_dec"]))
-    winner = F.when(F.size(distinct) == 1, F.get(distinct, 0)).when(F.size(flagged) == 1, F.get(flagged, 0))
-    decided = batch.select("id", "date", "cands", winner.alias("slots_dec"))
-    complete = F.exists("cands", lambda c: c["complete"] & (c["slots_dec"] == F.col("slots_dec")))
+    decided = decide_days(batch)
     return decided.select(
         "id",
         "date",
-        F.when(F.col("slots_dec").isNotNull(), KEPT).otherwise(AMBIGUOUS).alias("status"),
-        F.when(F.col("slots_dec").isNotNull(), complete).alias("complete"),
+        "status",
+        "complete",
         F.col("slots_dec").cast("array<double>").alias("slots"),
-        slot_sum().cast("double").alias("usage"),
+        F.col("usage_dec").cast("double").alias("usage"),
     )
 
 
@@ -66,9 +59,7 @@ def start_curve_stream(
         .option("path", quarantine_path)
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/quarantine")
     ).start()
-    cands = parsed.where(F.col("reason").isNull()).groupBy("id", "date").agg(
-        F.collect_set(F.struct("slots_dec", "complete")).alias("cands")
-    )
+    cands = day_candidates(parsed)
     sink = changelog_sink(table_path)
     q2 = trig(
         cands.writeStream.outputMode("update")
@@ -94,4 +85,7 @@ def curve_stream_quarantine(spark: SparkSession, table_path: str, quarantine_pat
         F.lit(None).cast("array<string>").alias("cells"),
         F.lit("ambiguous_day").alias("reason"),
     )
-    return spark.read.parquet(quarantine_path).unionByName(days)
+    rejected = spark.read.schema(
+        "raw_id string, raw_date string, flag string, cells array<string>, reason string"
+    ).parquet(quarantine_path)
+    return rejected.unionByName(days)
