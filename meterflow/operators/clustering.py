@@ -88,6 +88,16 @@ def kmeans_fit(
     return Clustering(model, features_col, mapping, centers, sizes)
 
 
+def kmeans_assign(model: Clustering, df: DataFrame, prediction_col: str = "prediction") -> DataFrame:
+    """Nearest-centre cluster number of each row."""
+    return model.assign(df, prediction_col)
+
+
+def kmeans_centers(model: Clustering, spark) -> DataFrame:
+    """``prediction, size, center``: one row per cluster."""
+    return model.centers_frame(spark)
+
+
 def cluster_rows(df: DataFrame, features_col: str = "features", k: int = 3, seed: int = 42, order=order_by_sum):
     """``(assignments, centres)`` of a table of feature arrays.
 

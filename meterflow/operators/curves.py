@@ -188,6 +188,21 @@ def merge_curves(target: DataFrame, batch: DataFrame) -> DataFrame:
 # --- preparation for clustering -------------------------------------------------
 
 
+def normalize_dates(df: DataFrame, col: str) -> DataFrame:
+    """Replace a text column by its parsed day (see ``functions.parse_day``)."""
+    return df.withColumn(col, parse_day(col))
+
+
+def curve_identity(export: DataFrame) -> DataFrame:
+    """``id, date`` of each export row: trimmed meter id and parsed day."""
+    return export.select(F.trim(F.col("ID")).alias("id"), parse_day("DATA_DATE").alias("date"))
+
+
+def drop_metadata(export: DataFrame) -> DataFrame:
+    """The export without identity and metadata columns; absent ones are ignored."""
+    return export.drop(*[c for c in NON_FEATURE_COLUMNS if c in export.columns])
+
+
 def feature_columns(export: DataFrame) -> list[str]:
     """The export's feature columns, in file order: all but identity and metadata."""
     return [c for c in export.columns if c not in NON_FEATURE_COLUMNS]

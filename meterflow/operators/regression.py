@@ -68,6 +68,59 @@ def hash_split(df: DataFrame, key_col: str, train: float = 0.7, seed: int = 42)
     return df.where(bucket < cut), df.where(bucket >= cut)
 
 
+def train_test_split(df: DataFrame, train: float = 0.7, key: str | None = None, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """About ``train`` of the rows for training, the rest held out.
+
+    With ``key`` the split is a hash of that column (stable under
+    recomputation); without it, Spark's seeded ``randomSplit``.
+    """
+    if key is not None:
+        return hash_split(df, key, train, seed)
+    fit_part, hold_part = df.randomSplit([train, 1.0 - train], seed)
+    return fit_part, hold_part
+
+
+def index_features(df: DataFrame, max_categories: int = MAX_CATEGORIES, features_col: str = "features"):
+    """Fitted ``VectorIndexerModel`` adding ``indexedFeatures``.
+
+    Features with at most ``max_categories`` distinct values become
+    categorical; unseen categories are kept at scoring time.  ``features_col``
+    may be an ``array<double>`` or a vector column.
+    """
+    vec = _as_vector(df, features_col)
+    return VectorIndexer(
+        inputCol="_vec", outputCol="indexedFeatures", maxCategories=max_categories, handleInvalid="keep"
+    ).fit(vec)
+
+
+def _as_vector(df: DataFrame, features_col: str) -> DataFrame:
+    from pyspark.ml.linalg import VectorUDT
+
+    if isinstance(df.schema[features_col].dataType, VectorUDT):
+        return df.withColumn("_vec", F.col(features_col))
+    return df.withColumn("_vec", array_to_vector(features_col))
+
+
+def gbt_fit(train: DataFrame, indexer, max_iter: int = MAX_ITER, seed: int = 42, features_col: str = "features") -> GBTRegressionModel:
+    """Boosted regression trees (depth <= 5, squared error) on indexed features."""
+    gbt = GBTRegressor(
+        featuresCol="indexedFeatures",
+        labelCol="label",
+        predictionCol="prediction",
+        maxIter=max_iter,
+        maxDepth=MAX_DEPTH,
+        maxBins=MAX_BINS,
+        seed=seed,
+    )
+    return gbt.fit(indexer.transform(_as_vector(train, features_col)))
+
+
+def gbt_predict(model: GBTRegressionModel, indexer, df: DataFrame, features_col: str = "features") -> DataFrame:
+    """``prediction, label, features`` for each row of ``df``."""
+    scored = model.transform(indexer.transform(_as_vector(df, features_col)))
+    return scored.select("prediction", "label", features_col)
+
+
 @dataclass
 class RegressionRun:
     indexer: object
@@ -83,24 +136,10 @@ def train_regressor(points: DataFrame, train: float = 0.7, seed: int = 42, key_c
     categorical; the indexer uses no labels, so it is fitted before the split.
     Returns the scored hold-out ``prediction, label, features``.
     """
-    vec = points.withColumn("_vec", array_to_vector("features"))
-    indexer = VectorIndexer(
-        inputCol="_vec", outputCol="_idx", maxCategories=MAX_CATEGORIES, handleInvalid="keep"
-    ).fit(vec)
-    indexed = indexer.transform(vec)
-    fit_part, hold_part = hash_split(indexed, key_col, train, seed)
-    gbt = GBTRegressor(
-        featuresCol="_idx",
-        labelCol="label",
-        predictionCol="prediction",
-        maxIter=MAX_ITER,
-        maxDepth=MAX_DEPTH,
-        maxBins=MAX_BINS,
-        seed=seed,
-    )
-    model = gbt.fit(fit_part)
-    scored = model.transform(hold_part).select("prediction", "label", "features")
-    return RegressionRun(indexer, model, scored)
+    indexer = index_features(points)
+    fit_part, hold_part = train_test_split(points, train, key=key_col, seed=seed)
+    model = gbt_fit(fit_part, indexer, seed=seed)
+    return RegressionRun(indexer, model, gbt_predict(model, indexer, hold_part))
 
 
 def regression_rmse(scored: DataFrame) -> DataFrame:
@@ -266,6 +305,10 @@ def usage_advice(forecasts: DataFrame, daily: DataFrame, bands: DataFrame, toler
 __all__ = [
     "parse_libsvm_lines",
     "hash_split",
+    "train_test_split",
+    "index_features",
+    "gbt_fit",
+    "gbt_predict",
     "train_regressor",
     "regression_rmse",
     "tree_nodes",

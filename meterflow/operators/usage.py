@@ -71,29 +71,33 @@ def slot_sums(col: str = "slots_dec") -> F.Column:
     return F.expr("array(" + ", ".join(f"sum(`{col}`[{i}])" for i in range(N_SLOTS)) + ")")
 
 
+# Default bands: name, first slot, last slot (slots 1..96, 15 minutes each).
+DEFAULT_BANDS = tuple((name, 24 * i + 1, 24 * (i + 1)) for i, name in enumerate(BANDS))
+
+
 def _band_sum(lo: int, hi: int) -> F.Column:
     return F.aggregate(
         F.slice("slots_dec", lo, hi - lo + 1), F.lit(0).cast("decimal(38,6)"), lambda acc, x: acc + x
     )
 
 
-def band_totals(canonical: DataFrame) -> DataFrame:
-    """Per meter, the exact usage of each six-hour band as ``band, usage_dec``.
+def band_totals(canonical: DataFrame, bands=DEFAULT_BANDS) -> DataFrame:
+    """Per meter, the exact usage of each band as ``band, usage_dec``.
 
-    Bands are summed inside each curve first and then per meter, so the
-    shuffle carries four partial sums per meter and task.
+    ``bands`` is a sequence of ``(name, first_slot, last_slot)``.  Bands are
+    summed inside each curve first and then per meter, so the shuffle carries
+    one partial sum per band, meter and task.
     """
-    per_curve = canonical.select(
-        "id", *[_band_sum(24 * i + 1, 24 * (i + 1)).alias(b) for i, b in enumerate(BANDS)]
-    )
-    per_meter = per_curve.groupBy("id").agg(*[F.sum(b).alias(b) for b in BANDS])
-    stacked = ", ".join(f"'{b}', `{b}`" for b in BANDS)
-    return per_meter.selectExpr("id", f"stack({len(BANDS)}, {stacked}) as (band, usage_dec)")
+    names = [f"_b{i}" for i in range(len(bands))]
+    per_curve = canonical.select("id", *[_band_sum(lo, hi).alias(n) for n, (_, lo, hi) in zip(names, bands)])
+    per_meter = per_curve.groupBy("id").agg(*[F.sum(n).alias(n) for n in names])
+    stacked = ", ".join(f"'{b[0]}', `{n}`" for n, b in zip(names, bands))
+    return per_meter.selectExpr("id", f"stack({len(bands)}, {stacked}) as (band, usage_dec)")
 
 
-def usage_by_time_band(canonical: DataFrame) -> DataFrame:
+def usage_by_time_band(canonical: DataFrame, bands=DEFAULT_BANDS) -> DataFrame:
     """``id, band, usage, share``; shares of a meter sum to 1 unless NULL."""
-    bands = band_totals(canonical)
+    bands = band_totals(canonical, bands)
     total = F.sum("usage_dec").over(Window.partitionBy("id"))
     return bands.select(
         "id",

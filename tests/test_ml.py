@@ -151,3 +151,29 @@ def test_forecast_usage_rows(spark, data_root):
         for r in daily.groupBy("id").agg(F.date_add(F.max("date"), 1).alias("d"), F.count("*").alias("n")).where("n >= 8").collect()
     }
     assert got == want
+
+
+def test_index_features_numbering(spark):
+    rows = [(-1.0, 1.0), (0.0, 2.0), (2.0, 3.0), (5.0, 4.0), (0.0, 5.0)]
+    df = spark.createDataFrame([([a, b],) for a, b in rows], "features array<double>")
+    model = G.index_features(df)
+    assert set(model.categoryMaps) == {0}
+    assert model.categoryMaps[0] == {-1.0: 1, 0.0: 0, 2.0: 2, 5.0: 3}
+
+
+def test_train_test_split_keyed_and_random(spark):
+    df = spark.range(2000).withColumn("k", F.col("id").cast("string"))
+    a, b = G.train_test_split(df, key="k")
+    a2, _ = G.train_test_split(df.repartition(7), key="k")
+    assert sorted(r["id"] for r in a.collect()) == sorted(r["id"] for r in a2.collect())
+    assert 0.65 < a.count() / 2000 < 0.75 and a.count() + b.count() == 2000
+    r1, r2 = G.train_test_split(df)
+    assert r1.count() + r2.count() == 2000
+
+
+def test_kmeans_assign_and_centers(spark):
+    df = spark.createDataFrame([([0.0],), ([1.0],), ([10.0],), ([11.0],), ([100.0],)], "features array<double>")
+    model = K.kmeans_fit(df)
+    centres = [(r["prediction"], r["size"], r["center"]) for r in K.kmeans_centers(model, spark).orderBy("prediction").collect()]
+    assert centres == [(0, 2, [0.5]), (1, 2, [10.5]), (2, 1, [100.0])]
+    assert [r["prediction"] for r in K.kmeans_assign(model, df).collect()] == [0, 0, 1, 1, 2]

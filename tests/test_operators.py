@@ -214,3 +214,32 @@ def test_customer_master_conflicts(spark):
     got = {r["user_id"]: r for r in M.customer_master_clean(df).collect()}
     assert got["1"]["conflict"] is False and got["1"]["user_type"] == "5" and got["1"]["community_name"] == "东区"
     assert got["2"]["conflict"] is True and got["2"]["community_id"] is None and got["2"]["user_no"] == "22"
+
+
+def test_identity_metadata_and_dates(spark):
+    header = ["ID", "DATA_DATE", "DATA_TYPE", "DATA_WHOLE_FLAG", "P1", "P2"]
+    df = export_frame(spark, header, [[" 7 ", "2024/1/5 00:00:00", "1", "1", "0.5", "1"]])
+    assert C.drop_metadata(df).columns == ["P1", "P2"]
+    assert tuple(C.curve_identity(df).first()) == ("7", D(2024, 1, 5))
+    assert C.normalize_dates(df, "DATA_DATE").first()["DATA_DATE"] == D(2024, 1, 5)
+
+
+def test_custom_time_bands(spark):
+    canonical = spark.createDataFrame(
+        [("a", D(2024, 1, 1), True, [Decimal(1)] * 48 + [Decimal(3)] * 48)],
+        "id string, date date, complete boolean, slots_dec array<decimal(18,6)>",
+    )
+    got = {r["band"]: (r["usage"], r["share"]) for r in U.usage_by_time_band(canonical, (("am", 1, 48), ("pm", 49, 96))).collect()}
+    assert got == {"am": (48.0, 0.25), "pm": (144.0, 0.75)}
+
+
+def test_hot_repeated_row_is_one_candidate(spark):
+    slots = [f"P{i}" for i in range(1, 97)]
+    header = ["ID", "DATA_DATE", "DATA_WHOLE_FLAGS"] + slots
+    hot = ["h", "2024/01/01", "1"] + ["2"] * 96
+    others = [[f"m{i}", "2024/01/01", "1"] + ["1"] * 96 for i in range(20)]
+    export = export_frame(spark, header, [hot] * 400 + others).repartition(6)
+    got = {r["id"]: float(r["usage_dec"]) for r in C.canonical_curves(export).collect()}
+    assert got["h"] == 192.0 and len(got) == 21
+    keyed = C.prepare_curves(export)
+    assert sorted(r["key"] for r in keyed.collect()) == list(range(420))
