@@ -9,7 +9,7 @@ one row per reading time and task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import parse_decimal, parse_reading_time
@@ -137,6 +137,29 @@ def readings_completeness(readings: DataFrame) -> DataFrame:
     )
 
 
+def reading_gap_runs(reading_curves: DataFrame) -> DataFrame:
+    """``meter, date, gap_start_slot, gap_end_slot, n_slots``: every maximal
+    run of quarter-hour slots without a reading, for meter-days that have at
+    least one reading.
+
+    Runs are found inside each day's 96-slot array (gaps and islands over the
+    slot number), so the work is per row and needs no further shuffle.
+    """
+    slots = reading_curves.select("meter", "date", F.posexplode("slots").alias("_pos", "_v"))
+    missing = slots.where(F.col("_v").isNull()).select("meter", "date", (F.col("_pos") + 1).alias("slot"))
+    island = F.col("slot") - F.row_number().over(Window.partitionBy("meter", "date").orderBy("slot"))
+    runs = missing.withColumn("_island", island).groupBy("meter", "date", "_island").agg(
+        F.min("slot").alias("gap_start_slot"), F.max("slot").alias("gap_end_slot"), F.count(F.lit(1)).alias("n_slots")
+    )
+    return runs.select(
+        "meter",
+        "date",
+        F.col("gap_start_slot").cast("int"),
+        F.col("gap_end_slot").cast("int"),
+        F.col("n_slots").cast("int"),
+    )
+
+
 def readings_daily_usage(deduped: DataFrame) -> DataFrame:
     """``meter, date, n_readings, sum_value, mean_value`` (exact sums)."""
     grouped = deduped.groupBy("meter", F.to_date("read_ts").alias("date")).agg(

@@ -139,6 +139,25 @@ def usage_by_weather(daily: DataFrame, weather: DataFrame, step: int = 5) -> Dat
     )
 
 
+def weather_sensitivity(daily: DataFrame, weather: DataFrame) -> DataFrame:
+    """``id, n_days, slope, intercept, r2``: least-squares fit of each meter's
+    daily usage on the day's temperature.
+
+    ``slope`` is usage per degree Celsius: positive for cooling load, negative
+    for heating load.  Days are those with one known temperature, as in
+    :func:`usage_by_weather`; meters with fewer than two such days, or whose
+    days all share one temperature, get NULL fit values.  The fit is a partial
+    aggregate per meter, so the shuffle carries one row per meter and task.
+    """
+    joined = daily.join(F.broadcast(daily_temperature(weather)), "date")
+    return joined.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.regr_slope("usage", "temp_c").alias("slope"),
+        F.regr_intercept("usage", "temp_c").alias("intercept"),
+        F.regr_r2("usage", "temp_c").alias("r2"),
+    )
+
+
 def meter_load_profile(canonical: DataFrame) -> DataFrame:
     """``id, slot, mean_value, n_days``: each slot's mean over the meter's days.
 

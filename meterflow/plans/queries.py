@@ -150,6 +150,11 @@ def readings_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.readings_completeness(_deduped(spark, data_dir))
 
 
+def reading_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """meter, date, gap_start_slot, gap_end_slot, n_slots."""
+    return R.reading_gap_runs(R.readings_to_curves(_deduped(spark, data_dir)))
+
+
 def readings_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """meter, date, n_readings, sum_value, mean_value."""
     return R.readings_daily_usage(_deduped(spark, data_dir))
@@ -272,6 +277,11 @@ def usage_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.usage_by_weather(_daily(spark, data_dir), read_table(spark, data_dir, "weather_daily"))
 
 
+def weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, n_days, slope, intercept, r2 of daily usage on temperature."""
+    return U.weather_sensitivity(_daily(spark, data_dir), read_table(spark, data_dir, "weather_daily"))
+
+
 def meter_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """id, slot, mean_value, n_days."""
     return U.meter_load_profile(_canonical(spark, data_dir))
