@@ -105,14 +105,42 @@ def distinct_pairs_by_hour(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def top_sources(lines: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` busiest source hosts: ``host, est_lines``.
+def _frequent_items(capacity: int):
+    """Per-partition Misra-Gries summary of the ``host`` column.
 
-    Counts are partial aggregates per task (one row per host and task), and
-    the top ``k`` is taken with a bounded heap per task
-    (``TakeOrderedAndProject``), so no task holds more than its own hosts.
+    Keeps at most ``capacity`` counters whatever the number of distinct
+    hosts; every kept count undercounts its host by at most
+    rows_in_partition / (capacity + 1), and a host missing from the summary
+    has at most that many rows in the partition.
+    """
+
+    def summarize(batches):
+        import pandas as pd
+
+        counts: dict[str, int] = {}
+        for pdf in batches:
+            for host, n in pdf["host"].value_counts().items():
+                counts[host] = counts.get(host, 0) + int(n)
+            if len(counts) > capacity:
+                cut = sorted(counts.values(), reverse=True)[capacity]
+                counts = {h: c - cut for h, c in counts.items() if c > cut}
+        yield pd.DataFrame({"host": list(counts), "n": list(counts.values())}, columns=["host", "n"])
+
+    return summarize
+
+
+def top_sources(lines: DataFrame, k: int = 20, capacity: int = 2000) -> DataFrame:
+    """The ``k`` busiest source hosts: ``host, est_lines``, in bounded memory.
+
+    Each partition reduces its hosts to a Misra-Gries summary of ``capacity``
+    counters (``mapInPandas`` over Arrow batches), and the summaries are
+    merged by summing per host.  Estimates never exceed the true count and
+    fall short by at most N / (capacity + 1) for N counted lines; with the
+    default capacity that is 0.05% of the lines.  A hot host (a NAT gateway)
+    is one counter per partition, so skew costs nothing.
     """
     src, _ = endpoint_pair("value")
     hosts = lines.select(src.alias("src")).where(F.col("src") != "-").select(endpoint_host("src").alias("host"))
-    counts = hosts.groupBy("host").agg(F.count(F.lit(1)).alias("est_lines"))
-    return counts.orderBy(F.col("est_lines").desc(), F.col("host").asc()).limit(k)
+    summaries = hosts.mapInPandas(_frequent_items(capacity), "host string, n long")
+    merged = summaries.groupBy("host").agg(F.sum("n").alias("est_lines"))
+    return merged.orderBy(F.col("est_lines").desc(), F.col("host").asc()).limit(k)

@@ -91,3 +91,21 @@ def test_typical_profile_approx(spark, data_root):
     for key, vs in vals.items():
         assert got[key]["n_curves"] == len(vs)
         assert rank_ok(vs, got[key]["typical"], 0.5, 0.01), key
+
+
+def test_frequent_items_bound_with_tiny_capacity(spark):
+    import random
+
+    rnd = random.Random(11)
+    # Made-up capture lines: one hot host and a long tail of rare ones.
+    hosts = ["10.0.0.1"] * 3000 + [f"10.1.{rnd.randrange(200)}.{rnd.randrange(200)}" for _ in range(7000)]
+    rnd.shuffle(hosts)
+    lines = spark.createDataFrame([(f"IP {h}.5 > 10.9.9.9.80: x",) for h in hosts], "value string").repartition(4)
+    got = {r["host"]: r["est_lines"] for r in FL.top_sources(lines, k=5, capacity=50).collect()}
+    n = len(hosts)
+    true = {}
+    for h in hosts:
+        true[h] = true.get(h, 0) + 1
+    assert "10.0.0.1" in got
+    for h, e in got.items():
+        assert true[h] - n / 51 <= e <= true[h]
