@@ -150,13 +150,56 @@ def regression_rmse(scored: DataFrame) -> DataFrame:
     )
 
 
-def tree_nodes(spark, model: GBTRegressionModel, path: str) -> DataFrame:
-    """One row per node of every tree: splits and leaves.
+TREE_NODE_SCHEMA = (
+    "tree int, weight double, node int, is_leaf boolean, prediction double, feature int, "
+    "threshold double, categories array<double>, left int, right int, gain double"
+)
+
+
+def _walk_tree(node, tree: int, weight: float, rows: list) -> int:
+    """Append ``node`` and its subtree to ``rows`` (one tree's nodes) in
+    preorder; return the node's number, its index in ``rows``."""
+    number = len(rows)
+    if node.getClass().getSimpleName() != "InternalNode":
+        rows.append((tree, weight, number, True, float(node.prediction()), None, None, None, None, None, None))
+        return number
+    rows.append(None)
+    split = node.split()
+    continuous = split.getClass().getSimpleName() == "ContinuousSplit"
+    left = _walk_tree(node.leftChild(), tree, weight, rows)
+    right = _walk_tree(node.rightChild(), tree, weight, rows)
+    rows[number] = (
+        tree,
+        weight,
+        number,
+        False,
+        float(node.prediction()),
+        int(split.featureIndex()),
+        float(split.threshold()) if continuous else None,
+        None if continuous else [float(c) for c in split.leftCategories()],
+        left,
+        right,
+        float(node.gain()),
+    )
+    return number
+
+
+def tree_nodes(spark, model: GBTRegressionModel, path: str | None = None) -> DataFrame:
+    """One row per node of every tree: splits and leaves, numbered in preorder.
 
-    The model is saved to ``path`` and its node table read back, so the dump
-    is produced by Spark's own model writer.  Columns: ``tree, weight, node,
-    is_leaf, prediction, feature, threshold, categories, left, right, gain``.
+    Columns: ``tree, weight, node, is_leaf, prediction, feature, threshold,
+    categories, left, right, gain``.  With ``path`` the model is saved there
+    by Spark's model writer and its node table read back; without it the
+    trees, which a fitted model already holds on the driver (at most
+    ``MAX_ITER`` trees of depth ``MAX_DEPTH``), are walked directly.
     """
+    if path is None:
+        rows: list = []
+        for t, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
+            one_tree: list = []
+            _walk_tree(tree._call_java("rootNode"), t, float(weight), one_tree)
+            rows.extend(one_tree)
+        return spark.createDataFrame(rows, TREE_NODE_SCHEMA)
     model.write().overwrite().save(path)
     data = spark.read.parquet(f"{path}/data")
     weights = spark.createDataFrame(

@@ -412,10 +412,9 @@ def regression_tree_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """tree, weight, node, is_leaf, prediction, feature, threshold, categories,
     left, right, gain of the trained boosted trees."""
     from meterflow.operators.regression import parse_libsvm_lines, train_regressor as fit, tree_nodes
-    from meterflow.sources import work_dir
 
     run = fit(parse_libsvm_lines(read_table(spark, data_dir, "train_points")))
-    return tree_nodes(spark, run.model, work_dir(spark, "regression-model"))
+    return tree_nodes(spark, run.model)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from compare import normalize, spark_rows
 from meterflow.operators import clustering as K
 from meterflow.operators import curves as C
 from meterflow.operators import regression as G
@@ -98,9 +99,11 @@ def test_train_regressor_law_and_tree_dump(spark, data_root):
     preds = np.array([r["prediction"] for r in scored])
     assert 0.2 < len(scored) / points.count() < 0.4
     assert math.sqrt(np.mean((preds - labels) ** 2)) <= 0.5 * labels.std()
-    nodes = G.tree_nodes(spark, run.model, work_dir(spark, "tree-test"))
-    assert nodes.count() == run.model.totalNumNodes
-    assert nodes.select("tree").distinct().count() == 10
+    saved = G.tree_nodes(spark, run.model, work_dir(spark, "tree-test"))
+    walked = G.tree_nodes(spark, run.model)
+    assert saved.count() == walked.count() == run.model.totalNumNodes
+    assert walked.select("tree").distinct().count() == 10
+    assert normalize(spark_rows(saved)) == normalize(spark_rows(walked))
 
 
 def test_libsvm_parsing_skips_comments_and_blank_lines(spark):
