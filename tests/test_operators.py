@@ -204,6 +204,7 @@ def test_canonical_curve_resolution(spark):
 
 def test_customer_master_conflicts(spark):
     cols = ["user_id", "user_no", "user_type", "supply_unit_id", "supply_unit_name", "community_id", "community_name"]
+    # Made-up customer rows: ids, account numbers and community names are invented.
     rows = [
         ("1", "11", " 5", "-", "-", "100", "东区　"),
         ("1", "11", "5", "-", None, "100", "东区"),  # equal after cleaning
