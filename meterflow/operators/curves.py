@@ -246,17 +246,14 @@ def assign_row_key(df: DataFrame, order_cols: list[str], key: str = "key", num_p
     than one range partition.  Only exact ties (rows equal on every order
     column) may swap keys.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Rows equal on every order column are interchangeable; a tiebreaker from
     # their input position lets the range partitioner split a hot group of
     # identical rows across partitions instead of sending it to one task.
     keys = [*order_cols, "_tie"]
-    ordered = (
-        df.withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-    )
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    # By default one range per input split, so the sort scales with the data.
+    n = num_partitions or max(df.rdd.getNumPartitions(), 1)
+    ordered = tied.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright("_mid", 33)
     )
