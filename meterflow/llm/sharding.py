@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +27,8 @@ def _draw(node: dict | float, name: int, key: Column) -> Column:
     choosing the smallest draw at each level is a weighted choice among subtrees.
     """
     if isinstance(node, dict):
-        return reduce(F.least, (_draw(child, k, key) for k, child in node.items()))
+        draws = [_draw(child, k, key) for k, child in node.items()]
+        return F.least(*draws) if len(draws) > 1 else draws[0]
     uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(name)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     return F.struct((-F.log(uniform) / F.lit(node)).alias("draw"), F.lit(name).alias("shard"))
 
