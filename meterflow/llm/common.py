@@ -60,6 +60,20 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def if_small(df: DataFrame, rows: int) -> DataFrame:
+    """Mark a saved table for broadcast if it has at most ``rows`` rows; a larger one is joined by a shuffle."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
+def without(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """The rows of ``docs`` whose key is not in ``dropped``, with all their columns.
+
+    Rows that share a key stay or go together; a null key counts as a value.
+    """
+    gone = saved(dropped.select(F.col(key).alias("_gone")).distinct())
+    return docs.join(if_small(gone, 500_000), docs[key].eqNullSafe(F.col("_gone")), "left_anti")
+
+
 def local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """Smallest node index reachable from each of ``n`` nodes over the links ``a[i]``-``b[i]``."""
     root = np.arange(n)

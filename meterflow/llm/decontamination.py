@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import saved
+from .common import if_small, saved, without
 
 #: Which of ten consecutive words a seed reads.  No position is read by both
 #: seeds' gaps, so a single replaced word always leaves one of them intact.
@@ -41,11 +41,6 @@ def _seed_rows(df: DataFrame, key: str, text: str, prefix: str) -> DataFrame:
     return rows.select(f"{prefix}_id", f"{prefix}_at", F.explode("_both").alias("_seed"))
 
 
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    """Mark a saved table for broadcast if it has at most ``rows`` rows; otherwise it is shuffled."""
-    return F.broadcast(df) if df.count() <= rows else df
-
-
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -70,12 +65,12 @@ def find_leaks(
     are joined by a shuffle.
     """
     tests = saved(_seed_rows(benchmark, item, item_text, "item").distinct())
-    hits = _seed_rows(docs, key, text, "doc").join(_small(tests, broadcast_rows), "_seed")
+    hits = _seed_rows(docs, key, text, "doc").join(if_small(tests, broadcast_rows), "_seed")
     lines = saved(hits.select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("_shift")).distinct())
     items = benchmark.select(F.col(item).alias("_item"), word_hashes(F.col(item_text)).alias("_words")).distinct()
     lines = saved(lines.join(items, F.col("item_id").eqNullSafe(F.col("_item"))).drop("_item"))
     texts = docs.select(F.col(key).alias("_doc"), F.col(text).alias("_text"))
-    aligned = texts.join(_small(lines, broadcast_rows // 10), F.col("_doc").eqNullSafe(F.col("doc_id")))
+    aligned = texts.join(if_small(lines, broadcast_rows // 10), F.col("_doc").eqNullSafe(F.col("doc_id")))
     aligned = aligned.withColumn("_found", word_hashes(F.col("_text")))
 
     def equal(found: Column) -> Column:
@@ -95,5 +90,4 @@ def find_leaks(
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The documents that quote no benchmark item, with all their columns."""
-    leaking = saved(find_leaks(docs, benchmark, key, **options).select(F.col(key).alias("_leak")).distinct())
-    return docs.join(_small(leaking, 200_000), docs[key].eqNullSafe(F.col("_leak")), "left_anti")
+    return without(docs, find_leaks(docs, benchmark, key, **options), key)

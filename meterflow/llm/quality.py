@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import saved, text_slices
+from .common import saved, text_slices, without
 
 BINS = 2000
 _DIGITS, _UPPER, _LOWER = slice(48, 58), slice(65, 91), slice(97, 123)
@@ -166,3 +166,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", te
     stats = saved(document_statistics(docs, key, text))
     known = labels.select(F.col(key), F.col(label).alias("label"))
     return score_quality(stats, fit_quality(stats.join(known, key).select("stats", "label")), key)
+
+
+def drop_low_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+    """The documents that the classifier accepts, with all their columns."""
+    return without(docs, classify_quality(docs, labels, key, **options).where("predicted = 0"), key)

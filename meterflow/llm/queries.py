@@ -17,6 +17,7 @@ from .packing import pack_documents
 from .quality import classify_quality
 from .sharding import assign_shards
 from .simhash import simhash_groups
+from .suffixes import remove_repeats
 
 SHARDS = 16
 
@@ -39,6 +40,12 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_embeddings(read_table(spark, data_dir, "embeddings"))
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that stand elsewhere too."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that quote benchmark items, with the items."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import connected_components, text_slices
+from .common import connected_components, saved, text_slices, without
 
 BITS = 64
 SEED = 42
@@ -98,7 +98,7 @@ def simhash_groups(
     fingerprints are merged before the search, so copies cost one row.  Repeated
     keys keep one row each; a null key joins no component id of others.
     """
-    marked = fingerprints(docs, key, text, shingle)
+    marked = saved(fingerprints(docs, key, text, shingle))
     distinct = marked.groupBy("fingerprint").agg(F.min(key).alias("_first"))
     parts = connected_components(near_fingerprints(distinct.select("fingerprint"), distance))
     labelled = distinct.join(parts, distinct["fingerprint"] == parts["node"], "left").select(
@@ -109,3 +109,9 @@ def simhash_groups(
     return marked.join(groups, "fingerprint").select(
         key, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_copies(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+    """One document of each group of near-duplicates, the one with the smallest key, with all its columns."""
+    groups = simhash_groups(docs, key, **options)
+    return without(docs, groups.where(F.col(key) != F.col("component_id")), key)
