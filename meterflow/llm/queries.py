@@ -14,6 +14,7 @@ from .decontamination import find_leaks
 from .embeddings import link_embeddings
 from .licences import scan_licences
 from .packing import pack_documents
+from .passages import remove_later_passages
 from .quality import classify_quality
 from .sharding import assign_shards
 from .simhash import simhash_groups
@@ -46,6 +47,12 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 20-word passages that an earlier place holds."""
+    cleaned = remove_later_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that quote benchmark items, with the items."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -22,7 +22,7 @@ _BYTES = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64) *
 
 
 class PrefixHashes:
-    """Polynomial hashes of all prefixes of a byte array, modulo 2**64.
+    """Polynomial hashes of all prefixes of an array of bytes or 64-bit values, modulo 2**64.
 
     The base is odd and so has an inverse: the hash of any substring follows
     from two prefixes, whatever its place.
@@ -34,7 +34,8 @@ class PrefixHashes:
         up[0] = down[0] = 1
         self.back = np.cumprod(down, dtype=np.uint64)
         self.prefix = np.zeros(n, np.uint64)
-        np.cumsum(_BYTES[data] * np.cumprod(up, dtype=np.uint64)[:-1], out=self.prefix[1:])
+        values = _BYTES[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * np.cumprod(up, dtype=np.uint64)[:-1], out=self.prefix[1:])
 
     def of(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         """Hashes of the substrings of the given lengths at ``start``."""
