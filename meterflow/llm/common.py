@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import work_dir
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from .common import saved, text_slices
 
 ANCHOR = 32
-BLOCK = 1 << 19
-GROUP_BYTES = 2 << 20
+BLOCK = 1 << 17
+GROUP_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
