@@ -43,14 +43,21 @@ def cover_anchors(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     return places, mixed(PrefixHashes(words).of(places, size))
 
 
-def passage_chunks(words: np.ndarray, anchors: np.ndarray, length: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Windows of ``length`` words around repeated anchors: start, hash and window hashes of each chunk.
+def passage_chunks(words: np.ndarray, repeated: np.ndarray, length: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """Windows of ``length`` words around repeated anchors: start, size, hash and window hashes of each chunk.
+
+    ``repeated`` has the first place of every repeated anchor of the text.
 
     An anchor extends to all windows that hold it at one of 13 places.
     Neighbouring windows form chunks that end where a window's hash says so, so
-    copies of a long passage have equal chunks inside.
+    copies of a long passage have equal chunks inside.  A chunk that its own text
+    already holds earlier comes without window hashes and with a hash of its own.
     """
     last = len(words) - length
+    if last < 0:
+        return
+    places, hashes = cover_anchors(words, length)
+    anchors = places[np.isin(hashes, hashes[np.isin(places, repeated)])]
     near = np.zeros(last + 2, np.int64)
     np.add.at(near, np.clip(anchors - PERIOD + 1, 0, last + 1), 1)
     np.add.at(near, np.clip(anchors + 1, 0, last + 1), -1)
@@ -62,8 +69,16 @@ def passage_chunks(words: np.ndarray, anchors: np.ndarray, length: int) -> Itera
     heads = np.flatnonzero(new)
     sizes = np.diff(np.append(heads, len(starts)))
     chunks = mixed(PrefixHashes(windows).of(heads, sizes)) ^ sizes.astype(np.uint64)
-    for head, size, chunk in zip(heads.tolist(), sizes.tolist(), chunks.view(np.int64).tolist(), strict=True):
-        yield int(starts[head]), chunk, windows[head : head + size].view(np.int64)
+    first = np.zeros(len(heads), bool)
+    first[np.unique(chunks, return_index=True)[1]] = True
+    # Neighbouring chunks that are known to be repeated need one row only.
+    joined = ~first & np.concatenate(([False], ~first[:-1] & (starts[heads[1:] - 1] + 1 == starts[heads[1:]])))
+    groups = np.flatnonzero(~joined)
+    sizes = np.add.reduceat(sizes, groups)
+    own = mixed(chunks + starts[heads].astype(np.uint64))
+    for i, size in zip(groups.tolist(), sizes.tolist(), strict=True):
+        head = heads[i]
+        yield int(starts[head]), size, int((chunks if first[i] else own)[i].view(np.int64)), windows[head : head + size * first[i]].view(np.int64)
 
 
 def remove_later_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 20) -> DataFrame:
@@ -75,7 +90,8 @@ def remove_later_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Null and empty texts have no words, shorter texts stay whole, and other
     columns are ignored.  Rows that repeat key and text count as one document;
-    a null key sorts first; different texts need different keys.
+    a null key sorts first.  Different texts under one key share what is removed,
+    so their keys should differ.
 
     Anchors are hashed only at the places of a difference cover, and those that
     occur once are dropped.  Around the others windows are compared, first in
@@ -88,30 +104,33 @@ def remove_later_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text"):
-            found = [cover_anchors(word_hashes(t), length) for t in texts]
-            owner = np.repeat(np.arange(len(texts)), [len(p) for p, _ in found])
-            places, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc").take(pa.array(owner)), pa.array(places.astype(np.int32)), pa.array(hashes.view(np.int64))], ["doc", "place", "anchor"]
-            )
+            found = []
+            for t in texts:
+                places, hashes = cover_anchors(word_hashes(t), length)
+                distinct, first, times = np.unique(hashes, return_index=True, return_counts=True)
+                found.append((places[first], distinct, times))
+            owner = np.repeat(np.arange(len(texts)), [len(f[0]) for f in found])
+            places, hashes, times = (np.concatenate(x) for x in zip(*found, strict=True))
+            columns = [pa.array(c) for c in (places.astype(np.int32), hashes.view(np.int64), times.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([part.column("doc").take(pa.array(owner)), *columns], ["doc", "place", "anchor", "times"])
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text"):
             lists = part.column("places").to_pylist()
             found = [(i, *c) for i, (t, a) in enumerate(zip(texts, lists, strict=True)) for c in passage_chunks(word_hashes(t), np.array(a), length)]
             if found:
-                owner, starts, chunks, windows = zip(*found, strict=True)
-                columns = [part.column("doc").take(pa.array(owner)), pa.array(starts, pa.int32()), pa.array(chunks), pa.array(windows, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc", "start", "chunk", "windows"])
+                owner, starts, sizes, chunks, windows = zip(*found, strict=True)
+                columns = [pa.array(starts, pa.int32()), pa.array(sizes, pa.int32()), pa.array(chunks), pa.array(windows, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays([part.column("doc").take(pa.array(owner)), *columns], ["doc", "start", "n", "chunk", "windows"])
 
-    anchors = rows.mapInArrow(anchor, f"doc {kind}, place int, anchor long")
-    repeated = anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
+    anchors = rows.mapInArrow(anchor, f"doc {kind}, place int, anchor long, times int")
+    repeated = anchors.withColumn("n", F.sum("times").over(Window.partitionBy("anchor"))).where("n > 1")
     places = saved(repeated.groupBy("doc").agg(F.collect_set("place").alias("places")))
     near = rows.join(places.withColumnRenamed("doc", "_doc"), F.col("doc").eqNullSafe(F.col("_doc"))).drop("_doc")
-    chunks = near.mapInArrow(chunk, f"doc {kind}, start int, chunk long, windows array<long>")
+    chunks = near.mapInArrow(chunk, f"doc {kind}, start int, n int, chunk long, windows array<long>")
     place = F.struct("doc", "start")
     chunks = chunks.withColumn("first", F.min(place).over(Window.partitionBy("chunk")) == place)
-    later = chunks.where("not first").select("doc", "start", F.size("windows").alias("n"))
+    later = chunks.where("not first or size(windows) = 0").select("doc", "start", "n")
     single = chunks.where("first").select("doc", "start", F.posexplode("windows").alias("k", "window"))
     single = single.select("doc", (F.col("start") + F.col("k")).alias("start"), "window")
     single = single.withColumn("first", F.min(place).over(Window.partitionBy("window")) == place)
@@ -127,8 +146,8 @@ def remove_later_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
             for t, a, b in zip(texts, [0, *ends[:-1]], ends, strict=True):
                 words = t.split()
                 cover = np.zeros(len(words) + 1, np.int64)
-                np.add.at(cover, starts[a:b], 1)
-                np.add.at(cover, starts[a:b] + counts[a:b] - 1 + length, -1)
+                np.add.at(cover, np.minimum(starts[a:b], len(words)), 1)
+                np.add.at(cover, np.minimum(starts[a:b] + counts[a:b] - 1 + length, len(words)), -1)
                 gone = np.cumsum(cover)[:-1] > 0
                 kept = b" ".join(w for w, g in zip(words, gone.tolist(), strict=True) if not g)
                 out.append((len(words), int(gone.sum()), kept.decode(), hashlib.sha256(kept).hexdigest()))

@@ -180,8 +180,12 @@ def repeated_reach(texts: list[bytes], counts: np.ndarray, anchors: np.ndarray,
 
 
 def _runs(docs: DataFrame, length: int) -> DataFrame:
-    """One row per run of windows that share an anchor, for every whole text."""
-    names = ["doc", "start", "windows", "anchor", "lead", "content"]
+    """One row per run of windows that share an anchor, for every whole text.
+
+    Where a text repeats a short pattern, equal runs follow each other; they
+    form one row, and ``times`` counts them.
+    """
+    names = ["doc", "start", "windows", "anchor", "lead", "content", "times"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text"):
@@ -200,10 +204,18 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     def emit(ids: np.ndarray, held: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         rows, offsets = np.array([h[0] for h in held]), np.array([h[1] for h in held])
         piece, start, count, anchor, lead, content = anchored_runs([h[2] for h in held], length)
-        columns = [ids[rows[piece]], start + offsets[piece], count.astype(np.int32), anchor.view(np.int64), lead.astype(np.int32), content.view(np.int64)]
+        follows = np.zeros(len(piece), bool)
+        follows[1:] = (piece[1:] == piece[:-1]) & (start[1:] == start[:-1] + count[:-1]) & (content[1:] == content[:-1]) & (anchor[1:] == anchor[:-1]) & (lead[1:] == lead[:-1]) & (count[1:] == count[:-1])
+        head = np.flatnonzero(~follows)
+        times = np.diff(np.append(head, len(piece)))
+        piece, start, count, anchor, lead, content = (c[head] for c in (piece, start, count, anchor, lead, content))
+        columns = [
+            ids[rows[piece]], start + offsets[piece], count.astype(np.int32), anchor.view(np.int64), lead.astype(np.int32),
+            content.view(np.int64), times.astype(np.int32),
+        ]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    return docs.select("doc", "text").mapInArrow(run, "doc long, start long, windows int, anchor long, lead int, content long")
+    return docs.select("doc", "text").mapInArrow(run, "doc long, start long, windows int, anchor long, lead int, content long, times int")
 
 
 def _run_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -274,18 +286,21 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     rows = docs.select(F.xxhash64(F.col(key), value).alias("doc"), value.alias("text"), F.struct(*(c for c in names if c != text)).alias("rest"))
     same_anchor = Window.partitionBy("anchor")
     runs = _runs(rows, length).withColumns({
-        "copies": F.count("*").over(same_anchor),
+        "copies": F.sum("times").over(same_anchor),
         "varied": F.min(F.struct("content", "lead")).over(same_anchor) != F.max(F.struct("content", "lead")).over(same_anchor),
     })
     shared = saved(runs.where("copies > 1").drop("copies"))
-    whole = F.lit(0).alias("low"), (F.col("windows") - 1).cast("long").alias("high")
-    distinct = shared.where("varied").groupBy("anchor", "content", "windows", "lead").agg(F.min(F.struct("doc", "start")).alias("home"), F.count("*").alias("copies"))
+    end = F.col("windows") * F.col("times") - 1
+    whole = F.lit(0).cast("long").alias("low"), (F.col("windows") - 1).cast("long").alias("high")
+    distinct = shared.where("varied").groupBy("anchor", "content", "windows", "lead").agg(F.min(F.struct("doc", "start")).alias("home"), F.sum("times").alias("copies"))
     homes = distinct.select("home.*", "anchor", "content", "windows", "lead")
     reaches = _reaches(_run_texts(rows, homes, length), length)
     copied = distinct.where("copies > 1").select("anchor", "content", *whole)
     reaches = reaches.union(copied).groupBy("anchor", "content").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    spans = shared.where("varied").join(reaches, ["anchor", "content"]).select("doc", "start", "low", "high")
-    spans = spans.union(shared.where("not varied").select("doc", "start", *whole))
+    spans = shared.where("varied").join(reaches, ["anchor", "content"]).select(
+        "doc", "start", "low", F.when(F.col("times") > 1, end).otherwise(F.col("high")).alias("high")
+    )
+    spans = spans.union(shared.where("not varied").select("doc", "start", whole[0], end))
     spans = spans.select("doc", F.struct((F.col("start") + F.col("low")).alias("a"), (F.col("start") + F.col("high") + length).alias("b")).alias("span"))
     per_doc = spans.groupBy("doc").agg(F.collect_set("span").alias("spans"))
 
