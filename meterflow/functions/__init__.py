@@ -11,7 +11,6 @@ from meterflow.functions.numbers import (
     parse_decimal,
     parse_decimal_array,
     parse_double_array,
-    valid_slot,
 )
 from meterflow.functions.dates import (
     parse_day,
@@ -37,7 +36,6 @@ __all__ = [
     "parse_decimal_array",
     "parse_double_array",
     "column_array",
-    "valid_slot",
     "parse_day",
     "parse_reading_time",
     "capture_time",

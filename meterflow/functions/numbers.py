@@ -1,7 +1,7 @@
 """Numeric parsing of exported text cells.
 
-Meter values arrive as text with up to four decimals.  They are parsed into a
-fixed-point decimal so that sums are exact and independent of the order in
+Meter values arrive as text, normally with up to four decimals.  They are parsed
+into a fixed-point decimal so that sums are exact and independent of the order in
 which partitions are combined; results are turned into doubles only at the end.
 """
 
@@ -9,10 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Fixed-point type of one interval value: 12 integer and 6 fractional digits.
-# It is stored as a 64-bit long inside Spark rows, and sums of it widen to
-# decimal(28, 6) without overflow.
-VALUE_TYPE = DecimalType(18, 6)
+# Fixed-point type of one interval value: 18 integer and 10 fractional digits.
+# Sums of it widen to decimal(38, 10), which 10**10 of the largest values fill.
+VALUE_TYPE = DecimalType(28, 10)
+SUM_TYPE = DecimalType(38, 10)
 
 
 def parse_decimal(col) -> Column:
@@ -32,16 +32,15 @@ def parse_decimal_array(cols) -> Column:
 
 
 def parse_double_array(cols) -> Column:
-    """Array of doubles parsed from text columns, in order (NULL if invalid)."""
-    cells = ", ".join(f"try_cast(trim(`{c}`) AS double)" for c in cols)
+    """Array of doubles parsed from text columns, in order (NULL if invalid).
+
+    A cast to double also reads type suffixes and hexadecimal numbers, such as
+    ``2f`` and ``0x1p3``; those are not decimal numbers and give NULL.
+    """
+    cells = ", ".join(f"if(`{c}` RLIKE '[dfxDFX]', NULL, try_cast(trim(`{c}`) AS double))" for c in cols)
     return F.expr(f"array({cells})")
 
 
 def column_array(cols) -> Column:
     """Array of the given columns' values, in order, as one SQL expression."""
     return F.expr("array(" + ", ".join(f"`{c}`" for c in cols) + ")")
-
-
-def valid_slot(value: Column) -> Column:
-    """A parsed slot value is valid when present and not negative."""
-    return value.isNotNull() & (value >= 0)

@@ -130,7 +130,7 @@ def load_shapes(canonical: DataFrame) -> DataFrame:
     from meterflow.operators.usage import slot_sums
 
     sums = canonical.groupBy("id").agg(slot_sums().alias("_s"))
-    total = F.aggregate("_s", F.lit(0).cast("decimal(38,6)"), lambda a, x: a + x)
+    total = F.aggregate("_s", F.lit(0).cast("decimal(37,10)"), lambda a, x: (a + x).cast("decimal(37,10)"))
     with_total = sums.select("id", "_s", total.alias("_t")).where(F.col("_t") > 0)
     shape = F.transform("_s", lambda x: x.cast("double") / F.col("_t").cast("double"))
     return with_total.select("id", shape.alias("shape"))

@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions import column_array, parse_day, parse_decimal_array, parse_double_array
+from meterflow.functions import clean_text, column_array, parse_day, parse_decimal_array, parse_double_array
 
 N_SLOTS = 96
 SLOT_COLUMNS = tuple(f"P{i}" for i in range(1, N_SLOTS + 1))
@@ -84,7 +84,7 @@ def parse_export(export: DataFrame) -> DataFrame:
 
 def slot_sum(col: str = "slots_dec"):
     """Exact sum of a decimal slot array."""
-    return F.aggregate(col, F.lit(0).cast("decimal(38,6)"), lambda acc, x: acc + x)
+    return F.aggregate(col, F.lit(0).cast("decimal(37,10)"), lambda acc, x: (acc + x).cast("decimal(37,10)"))
 
 
 KEPT = "kept"
@@ -212,8 +212,8 @@ def assemble_features(export: DataFrame, on_invalid: str = "error") -> DataFrame
     """``id, date, features array<double>`` from the feature columns, in order.
 
     A cell is valid when its trimmed text is a finite number.  ``on_invalid``:
-    ``"error"`` keeps invalid rows out and is what preparation uses,
-    ``"skip"`` does the same, ``"zero"`` fills invalid cells with 0.
+    ``"error"`` fails the job at the first row with an invalid cell, ``"skip"``
+    leaves such rows out, ``"zero"`` fills invalid cells with 0.
     Rows with an empty id or an unparseable day are always left out.
     """
     cols = feature_columns(export)
@@ -228,6 +228,8 @@ def assemble_features(export: DataFrame, on_invalid: str = "error") -> DataFrame
     elif on_invalid in ("error", "skip"):
         features = raw
         all_ok = F.forall("features", finite)
+        if on_invalid == "error":
+            all_ok = F.when(all_ok, True).otherwise(F.raise_error(F.concat(F.lit("invalid cell in a curve of meter "), F.coalesce("id", F.lit("?")))))
     else:
         raise ValueError(f"unknown on_invalid: {on_invalid}")
     id_ = F.trim(F.col("ID"))
@@ -271,7 +273,7 @@ def assign_row_key(df: DataFrame, order_cols: list[str], key: str = "key", num_p
     return keyed.select((F.col("_offset") + pos).alias(key), *[c for c in df.columns])
 
 
-def prepare_curves(export: DataFrame, on_invalid: str = "error") -> DataFrame:
+def prepare_curves(export: DataFrame, on_invalid: str = "skip") -> DataFrame:
     """Keyed curves ready for clustering: ``key, id, date, features``.
 
     Repeated rows stay; ``key`` numbers rows by date, then id, then features.
@@ -290,8 +292,8 @@ def curves_per_date(export: DataFrame) -> DataFrame:
 
 
 def curves_per_meter(export: DataFrame) -> DataFrame:
-    """Export rows per trimmed meter id, every row counted."""
-    return export.groupBy(F.trim(F.col("ID")).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    """Export rows per meter id without surrounding white space, every row counted."""
+    return export.groupBy(clean_text("ID").alias("id")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def curve_quality_report(export: DataFrame) -> DataFrame:

@@ -205,11 +205,11 @@ def curves_readings_reconcile(canonical: DataFrame, reading_curves: DataFrame, t
     joined = canonical.select("id", "date", F.col("slots_dec").alias("_c")).join(feed, ["id", "date"])
     pairs = F.arrays_zip(F.col("_c").alias("c"), F.col("_r").alias("r"))
     both = F.filter(pairs, lambda p: p["r"].isNotNull())
-    tol = F.lit(tolerance).cast("decimal(18,6)")
+    tol = F.lit(tolerance).cast("decimal(28,10)")
     n_diff = F.size(F.filter(both, lambda p: F.abs(p["c"] - p["r"]) > tol))
-    zero = F.lit(0).cast("decimal(38,6)")
-    c_sum = F.aggregate(both, zero, lambda acc, p: acc + p["c"])
-    r_sum = F.aggregate(both, zero, lambda acc, p: acc + p["r"])
+    zero = F.lit(0).cast("decimal(37,10)")
+    c_sum = F.aggregate(both, zero, lambda acc, p: (acc + p["c"]).cast("decimal(37,10)"))
+    r_sum = F.aggregate(both, zero, lambda acc, p: (acc + p["r"]).cast("decimal(37,10)"))
     return joined.select(
         "id",
         "date",

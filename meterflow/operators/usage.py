@@ -77,7 +77,7 @@ DEFAULT_BANDS = tuple((name, 24 * i + 1, 24 * (i + 1)) for i, name in enumerate(
 
 def _band_sum(lo: int, hi: int) -> F.Column:
     return F.aggregate(
-        F.slice("slots_dec", lo, hi - lo + 1), F.lit(0).cast("decimal(38,6)"), lambda acc, x: acc + x
+        F.slice("slots_dec", lo, hi - lo + 1), F.lit(0).cast("decimal(37,10)"), lambda acc, x: (acc + x).cast("decimal(37,10)")
     )
 
 
@@ -218,11 +218,13 @@ def trend_anomalies(daily: DataFrame) -> DataFrame:
     whose absolute error exceeds the meter's mean error.
 
     The fit and the mean error are window aggregates over each meter's days,
-    so the data is shuffled once, by meter.
+    so the data is shuffled once, by meter.  Days count from the meter's first
+    one, which keeps the fit exact, and errors below a billionth of the meter's
+    largest usage are rounding noise and count as 0.
     """
-    x = days_since_epoch("date").cast("double")
-    pts = daily.select("id", "date", "usage", x.alias("_x"))
     w = Window.partitionBy("id")
+    x = days_since_epoch("date").cast("double")
+    pts = daily.select("id", "date", "usage", (x - F.min(x).over(w)).alias("_x"))
     fitted = pts.select(
         "id",
         "date",
@@ -231,10 +233,11 @@ def trend_anomalies(daily: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(w).alias("_n"),
         F.regr_slope("usage", "_x").over(w).alias("_b"),
         F.regr_intercept("usage", "_x").over(w).alias("_a"),
+        (F.max(F.abs("usage")).over(w) * 1e-9).alias("_noise"),
     ).where(F.col("_n") >= 2)
-    with_fit = fitted.withColumn("fitted", F.col("_a") + F.col("_b") * F.col("_x")).withColumn(
-        "_err", F.abs(F.col("usage") - F.col("fitted"))
-    )
+    with_fit = fitted.withColumn("fitted", F.col("_a") + F.col("_b") * F.col("_x"))
+    error = F.abs(F.col("usage") - F.col("fitted"))
+    with_fit = with_fit.withColumn("_err", F.when(error > F.col("_noise"), error).otherwise(F.lit(0.0)))
     return with_fit.select(
         "id",
         "date",

@@ -121,7 +121,7 @@ def curve_ingest_job(spark: SparkSession, input_path: str, table_path: str, quar
 
 # Stored canonical curve table; ``month`` (yyyy-MM) is the partition column.
 CURVE_TABLE_SCHEMA = (
-    "id string, date date, complete boolean, slots_dec array<decimal(18,6)>, usage_dec decimal(38,6), month string"
+    "id string, date date, complete boolean, slots_dec array<decimal(28,10)>, usage_dec decimal(37,10), month string"
 )
 
 

@@ -1 +1 @@
-SELECT trim(ID) AS id, count(*) AS n FROM load_curves GROUP BY 1
+SELECT regexp_replace(ID, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS id, count(*) AS n FROM load_curves GROUP BY 1

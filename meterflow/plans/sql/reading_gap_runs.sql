@@ -2,7 +2,7 @@ WITH feed AS (
     SELECT trim(meter_id) AS meter,
            trim(read_time) AS t,
            string_split_regex(trim(read_time), '[-/ :]') AS p,
-           TRY_CAST(trim(reading) AS DECIMAL(18,6)) AS value_dec,
+           TRY_CAST(trim(reading) AS DECIMAL(28,10)) AS value_dec,
            recv_ts
     FROM meter_readings
 ),

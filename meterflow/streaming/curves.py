@@ -39,7 +39,7 @@ def start_curve_stream(
     quarantine_path: str,
     checkpoint_dir: str,
     source_format: str = "parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Ingest export files from ``source_dir`` as they land.

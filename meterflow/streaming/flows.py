@@ -16,7 +16,7 @@ def start_flow_counts_stream(
     table_path: str,
     checkpoint_dir: str,
     source_format: str = "text",
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Count lines per ``(IN, OUT)`` pair over capture files landing in

@@ -36,7 +36,7 @@ def start_daily_mean_stream(
     table_path: str,
     checkpoint_dir: str,
     source_format: str = "parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Exact sum and count of parsed readings per reading date.
@@ -70,7 +70,7 @@ def _daily_totals(batch: DataFrame) -> DataFrame:
         F.array_distinct(F.transform("readings", lambda r: r["read_ts"])),
         lambda ts: F.array_min(F.filter("readings", lambda r: r["read_ts"] == ts)),
     )
-    total = F.aggregate(first, F.lit(0).cast("decimal(38,6)"), lambda acc, r: acc + r["value_dec"])
+    total = F.aggregate(first, F.lit(0).cast("decimal(37,10)"), lambda acc, r: (acc + r["value_dec"]).cast("decimal(37,10)"))
     return batch.select(
         "meter",
         "date",
@@ -87,7 +87,7 @@ def start_daily_usage_stream(
     quarantine_path: str,
     checkpoint_dir: str,
     source_format: str = "parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Validate, de-duplicate and total readings per meter and day.

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from meterflow.functions import numbers as N
 from meterflow.operators import curves as C
 from meterflow.operators import customers as M
 from meterflow.operators import flows as FL
@@ -179,7 +180,10 @@ def test_assemble_features_invalid_cells(spark, cell, kept, filled):
     slots = [f"P{i}" for i in range(1, 97)]
     row = ["1", "2024/01/05"] + [cell] + ["1"] * 95
     df = export_frame(spark, ["ID", "DATA_DATE"] + slots, [row])
-    assert C.assemble_features(df, "error").count() == kept
+    assert C.assemble_features(df, "skip").count() == kept
+    if kept == 0:
+        with pytest.raises(Exception, match="invalid cell"):
+            C.assemble_features(df, "error").collect()
     zero = C.assemble_features(df, "zero").first()["features"][0]
     assert zero == (filled if filled is not None else 0.0)
 
@@ -244,3 +248,27 @@ def test_hot_repeated_row_is_one_candidate(spark):
     assert got["h"] == 192.0 and len(got) == 21
     keyed = C.prepare_curves(export)
     assert sorted(r["key"] for r in keyed.collect()) == list(range(420))
+
+
+def test_values_outside_six_decimals_and_twelve_digits_are_kept(spark):
+    # Invented readings that a narrow fixed-point type would drop or round.
+    rows = [("m", v, "2024/05/01 00:00") for v in ("1000000000000", "0.0000001", "-0.0000004")]
+    df = spark.createDataFrame(rows, "v string, x string, t string")
+    values = [r.value for r in df.select(N.parse_decimal("x").alias("value")).collect()]
+    assert [float(v) for v in values] == [1e12, 1e-7, -4e-7]
+
+
+def test_only_decimal_numbers_are_doubles(spark):
+    # Invented cells; the last three are numbers only to a programming language.
+    cells = ["1.5", "-2", "1e3", "1.5d", "2f", "0x1p3"]
+    df = spark.createDataFrame([tuple(cells)], [f"c{i}" for i in range(6)])
+    assert df.select(N.parse_double_array(df.columns)).first()[0] == [1.5, -2.0, 1000.0, None, None, None]
+
+
+def test_trend_anomalies_ignores_exact_lines_and_flags_an_outlier(spark):
+    day = lambda n: D(2024, 3, n)
+    rows = [("two", day(1), 3.1), ("two", day(9), 7.7)]
+    rows += [("line", day(n), 0.1 * n + 0.7) for n in range(1, 20)]
+    rows += [("jump", day(n), 50.0 if n == 10 else 5.0) for n in range(1, 20)]
+    result = U.trend_anomalies(spark.createDataFrame(rows, "id string, date date, usage double"))
+    assert [(r.id, r.date) for r in result.where("is_anomaly").collect()] == [("jump", day(10))]
