@@ -23,50 +23,15 @@ def _col(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _int(c: Column) -> Column:
-    return c.try_cast("int")
-
-
-def _bind(value: Column, body) -> Column:
-    """Evaluate ``body(v)`` with ``v`` computed once per row.
-
-    Catalyst does not share subexpressions inside conditional branches, so a
-    split array referenced by every field check would be re-split for each
-    reference; binding it as a lambda argument evaluates it once.
-    """
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-def _valid_date(y: Column, m: Column, d: Column) -> Column:
-    """True when year, month and day form a real (proleptic Gregorian) date."""
-    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
-    days_in_month = (
-        F.when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-        .when(m.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
-    )
-    return y.isNotNull() & m.between(1, 12) & (d >= 1) & (d <= days_in_month)
-
-
-def _valid_time(h: Column, mi: Column, s: Column) -> Column:
-    return h.between(0, 23) & mi.between(0, 59) & s.between(0, 59)
-
-
 def parse_day(col) -> Column:
     """Day of a text value: the trimmed text before its first space.
 
     ``2024/01/05``, ``2024/1/5``, ``2024-01-05`` and ``2024/01/05 10:15:00``
-    all give 5 January 2024; ``2024/02/30`` and junk give NULL.  Fields are
-    checked before the date is built, so no row raises or rolls over.
+    all give 5 January 2024; ``2024/02/30`` and junk give NULL.  The pattern
+    fixes the layout, so the cast only has to reject impossible dates.
     """
     head = F.substring_index(F.trim(_col(col)), " ", 1)
-
-    def build(parts):
-        y, m, d = (F.get(parts, i) for i in range(3))
-        return F.when(_valid_date(y, m, d), F.make_date(y, m, d))
-
-    ints = F.transform(F.split(head, "[/-]"), _int)
-    return F.when(head.rlike(DAY_PATTERN), _bind(ints, build))
+    return F.when(head.rlike(DAY_PATTERN), F.translate(head, "/", "-").try_cast("date"))
 
 
 def parse_reading_time(col) -> Column:
@@ -76,23 +41,13 @@ def parse_reading_time(col) -> Column:
     layouts; a date without a time, an impossible value or junk gives NULL.
     """
     t = F.trim(_col(col))
-
-    def build(parts):
-        y, m, d, h, mi = (F.get(parts, i) for i in range(5))
-        s = F.coalesce(F.get(parts, 5), F.lit(0))
-        return F.when(_valid_date(y, m, d) & _valid_time(h, mi, s), F.make_timestamp_ntz(y, m, d, h, mi, s))
-
-    ints = F.transform(F.split(t, "[-/ :]"), _int)
-    return F.when(t.rlike(READING_TIME_PATTERN), _bind(ints, build))
+    return F.when(t.rlike(READING_TIME_PATTERN), F.translate(t, "/", "-").try_cast("timestamp_ntz"))
 
 
 def capture_time(col) -> Column:
     """Leading ``yyyy-MM-dd HH:mm:ss`` of a capture line, fraction ignored."""
     head = F.substring(_col(col), 1, 19)
-    y, m, d = _int(F.substring(head, 1, 4)), _int(F.substring(head, 6, 2)), _int(F.substring(head, 9, 2))
-    h, mi, s = _int(F.substring(head, 12, 2)), _int(F.substring(head, 15, 2)), _int(F.substring(head, 18, 2))
-    valid = head.rlike(CAPTURE_TIME_PATTERN) & _valid_date(y, m, d) & _valid_time(h, mi, s)
-    return F.when(valid, F.make_timestamp_ntz(y, m, d, h, mi, s))
+    return F.when(head.rlike(CAPTURE_TIME_PATTERN), head.try_cast("timestamp_ntz"))
 
 
 def days_since_epoch(col) -> Column:

@@ -299,24 +299,32 @@ def curves_per_meter(export: DataFrame) -> DataFrame:
 def curve_quality_report(export: DataFrame) -> DataFrame:
     """Per meter: rows, bad days, invalid cells, repeats, incomplete rows, days.
 
-    Exact repeats are counted by an aggregation over all columns, then rolled
-    up per meter; both aggregations combine map-side, so neither a massively
-    repeated row nor a meter with most of the rows lands whole in one task.
+    Exact repeats are counted by a 128-bit fingerprint of the row, then rolled up
+    per meter; both aggregations combine map-side, so neither a massively
+    repeated row nor a meter with most of the rows lands whole in one task, and
+    the cells themselves are never shuffled.
     """
     id_ = F.trim(F.col("ID"))
     others = [c for c in export.columns if c != "ID"]
     flag = _flag_column(export)
     slots = parse_decimal_array(SLOT_COLUMNS)
     bad_cells = F.size(F.filter(slots, lambda x: x.isNull() | (x < 0)))
-    rows = export.select(id_.alias("id"), *others).where(F.col("id").isNotNull() & (F.col("id") != ""))
-    distinct = rows.groupBy("id", *others).agg(F.count(F.lit(1)).alias("copies"))
+    cells = [F.coalesce(F.col(c).cast("string"), F.lit("\x00")) for c in others]
+    rows = export.select(
+        id_.alias("id"),
+        F.unhex(F.md5(F.concat_ws("\x1f", *cells))).alias("_row"),
+        parse_day("DATA_DATE").alias("date"),
+        bad_cells.alias("_bad"),
+        F.coalesce(flag == "1", F.lit(False)).alias("_whole"),
+    ).where(F.col("id").isNotNull() & (F.col("id") != ""))
+    distinct = rows.groupBy("id", "_row", "date", "_bad", "_whole").agg(F.count(F.lit(1)).alias("copies"))
     per_row = distinct.select(
         "id",
         "copies",
-        parse_day("DATA_DATE").alias("date"),
-        (bad_cells * F.col("copies")).alias("bad_cells"),
-        F.when(parse_day("DATA_DATE").isNull(), F.col("copies")).otherwise(0).alias("bad_date"),
-        F.when(F.coalesce(flag == "1", F.lit(False)), 0).otherwise(F.col("copies")).alias("incomplete"),
+        "date",
+        (F.col("_bad") * F.col("copies")).alias("bad_cells"),
+        F.when(F.col("date").isNull(), F.col("copies")).otherwise(0).alias("bad_date"),
+        F.when(F.col("_whole"), 0).otherwise(F.col("copies")).alias("incomplete"),
     )
     return per_row.groupBy("id").agg(
         F.sum("copies").cast("bigint").alias("n_rows"),

@@ -71,6 +71,60 @@ def community_flow(moves: DataFrame, communities: DataFrame) -> DataFrame:
     )
 
 
+def home_months(daily: DataFrame, low_usage: float = 2.0, min_share: float = 0.8) -> DataFrame:
+    """``id, month, vacant`` for every month in which a meter has usage."""
+    low = F.count_if(F.col("usage_dec") < F.lit(Decimal(str(low_usage))))
+    return daily.groupBy("id", F.trunc("date", "month").alias("month")).agg(
+        ((low / F.count(F.lit(1))) >= F.lit(min_share)).alias("vacant")
+    )
+
+
+def vacancy_persistence(daily: DataFrame, communities: DataFrame, **thresholds) -> DataFrame:
+    """``community_id, n_homes, n_long, n_short, longest_run``: homes that stood
+    vacant for two or more calendar months running, and homes with single
+    vacant months only.  A month without data ends a run.
+    """
+    number = F.year("month") * 12 + F.month("month")
+    island = number - F.row_number().over(Window.partitionBy("id", "vacant").orderBy("month"))
+    runs = home_months(daily, **thresholds).withColumn("_run", island).groupBy("id", "vacant", "_run").agg(
+        F.count(F.lit(1)).alias("_months")
+    )
+    homes = runs.groupBy("id").agg(F.max(F.when(F.col("vacant"), F.col("_months")).otherwise(0)).alias("_longest"))
+    return homes.join(communities, "id").groupBy("community_id").agg(
+        F.count(F.lit(1)).alias("n_homes"),
+        F.count_if(F.col("_longest") >= 2).alias("n_long"),
+        F.count_if(F.col("_longest") == 1).alias("n_short"),
+        F.max("_longest").cast("int").alias("longest_run"),
+    )
+
+
+def community_peak_load(canonical: DataFrame, communities: DataFrame) -> DataFrame:
+    """``community_id, month, peak_load, peak_ts, n_meters, load_factor``.
+
+    The load of a quarter-hour is the exact sum over the community's meters.
+    The earliest quarter-hour wins a tie; ``load_factor`` is the mean load over
+    the peak, NULL when the peak is 0.
+    """
+    slots = canonical.join(communities, "id").select("community_id", "date", F.posexplode("slots_dec").alias("_pos", "_v"))
+    loads = slots.groupBy("community_id", "date", "_pos").agg(F.sum("_v").alias("_load"), F.count("_v").alias("_n"))
+    earlier = -(F.unix_date("date") * N_SLOTS + F.col("_pos"))
+    peaks = loads.groupBy("community_id", F.trunc("date", "month").alias("month")).agg(
+        F.max(F.struct("_load", earlier.alias("_earlier"), "date", "_pos", "_n")).alias("_p"),
+        F.sum("_load").alias("_sum"),
+        F.count(F.lit(1)).alias("_times"),
+    )
+    peak = F.col("_p._load").cast("double")
+    minutes = F.make_dt_interval(F.lit(0), F.lit(0), F.col("_p._pos") * 15, F.lit(0))
+    return peaks.select(
+        "community_id",
+        "month",
+        peak.alias("peak_load"),
+        (F.col("_p.date").cast("timestamp_ntz") + minutes).alias("peak_ts"),
+        F.col("_p._n").alias("n_meters"),
+        F.try_divide(F.col("_sum").cast("double") / F.col("_times"), peak).alias("load_factor"),
+    )
+
+
 def vacancy_rate(daily: DataFrame, communities: DataFrame, low_usage: float = 2.0, min_share: float = 0.8) -> DataFrame:
     """``community_id, month, n_homes, n_vacant, rate``.
 
@@ -78,14 +132,9 @@ def vacancy_rate(daily: DataFrame, communities: DataFrame, low_usage: float = 2.
     days there have usage below ``low_usage``; unobserved days count neither
     way.  Homes are first reduced to one row per month, then joined.
     """
-    per_home = daily.groupBy("id", F.trunc("date", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("_days"),
-        F.count_if(F.col("usage_dec") < F.lit(Decimal(str(low_usage)))).alias("_low"),
-    )
-    vacant = (F.col("_low") / F.col("_days")) >= F.lit(min_share)
-    joined = per_home.join(communities, "id")
+    joined = home_months(daily, low_usage, min_share).join(communities, "id")
     grouped = joined.groupBy("community_id", "month").agg(
-        F.count(F.lit(1)).alias("n_homes"), F.count_if(vacant).alias("n_vacant")
+        F.count(F.lit(1)).alias("n_homes"), F.count_if("vacant").alias("n_vacant")
     )
     return grouped.select(
         "community_id",
@@ -152,7 +201,8 @@ def peer_comparison(daily: DataFrame, types: DataFrame, benchmark: DataFrame | N
     med = exact_median(peers, ["user_type"], "mean_usage").select(
         "user_type", F.col("median").alias("typical_usage")
     )
-    joined = typed.join(med, "user_type", "left")
+    # One row per customer type, a short code list: the meters stay where they are.
+    joined = typed.join(F.broadcast(med), "user_type", "left")
     return joined.select(
         "id",
         "user_type",
@@ -165,6 +215,9 @@ def peer_comparison(daily: DataFrame, types: DataFrame, benchmark: DataFrame | N
 __all__ = [
     "move_events",
     "community_flow",
+    "community_peak_load",
+    "home_months",
+    "vacancy_persistence",
     "vacancy_rate",
     "vacancy_trend",
     "typical_profile",

@@ -2,9 +2,9 @@
 
 Each feed row is one reading uploaded by the collection system: meter id,
 value and reading time as text, plus the head-end's receipt timestamp.  Rows
-are parsed with column expressions; re-sent copies are collapsed with a
-partial ``min`` over ``(recv_ts, value)``, so the skewed district meter costs
-one row per reading time and task before the shuffle.
+are parsed with column expressions; rows are shuffled by meter and reading time
+to collapse re-sent copies, so the many readings of a district meter spread over
+all tasks.
 """
 
 from __future__ import annotations
@@ -75,8 +75,12 @@ def readings_ingest(feed: DataFrame, **cols) -> tuple[DataFrame, DataFrame]:
 
 def readings_dedupe(valid: DataFrame) -> DataFrame:
     """One reading per ``(meter, read_ts)``: the first received, then the
-    smallest value.  ``copies`` counts the valid rows collapsed into it."""
-    grouped = valid.groupBy("meter", "read_ts").agg(
+    smallest value.  ``copies`` counts the valid rows collapsed into it.
+
+    Copies are rare, so combining them before the shuffle would cost a second
+    sort of all rows and save little.
+    """
+    grouped = valid.repartition("meter", "read_ts").groupBy("meter", "read_ts").agg(
         F.min(F.struct("recv_ts", "value_dec")).alias("_first"),
         F.count(F.lit(1)).alias("copies"),
     )
@@ -124,9 +128,8 @@ def readings_completeness(readings: DataFrame) -> DataFrame:
     """``meter, date, n_filled, completeness, first_gap_slot``."""
     slotted = quarter_hour_slots(readings)
     grouped = slotted.groupBy("meter", "date").agg(
-        F.count_distinct("slot").alias("n_filled"),
-        F.collect_set("slot").alias("_s"),
-    )
+        F.collect_set("slot").alias("_s")
+    ).withColumn("n_filled", F.size("_s"))
     missing = F.array_except(F.sequence(F.lit(1), F.lit(N_SLOTS)), F.col("_s"))
     return grouped.select(
         "meter",

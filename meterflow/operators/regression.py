@@ -284,10 +284,11 @@ def forecast_backtest(daily: DataFrame, holdout_days: int = 14, seed: int = 42)
 
     Meter-days within the last ``holdout_days`` calendar dates of the data are
     held out; the rest train the model.  ``naive`` is the previous day's usage.
-    The features are persisted once for the fit and the scoring.
+    The features are persisted once for the last date, the fit and the scoring.
     """
-    feats = forecast_features(daily).where(F.col("prev_usage").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    last = daily.agg(F.max("date")).first()[0]
+    days = forecast_features(daily).persist(StorageLevel.MEMORY_AND_DISK)
+    last = days.agg(F.max("date")).first()[0]
+    feats = days.where(F.col("prev_usage").isNotNull())
     if last is None:
         return feats.select("id", "date", "usage", F.col("usage").alias("forecast"), F.col("prev_usage").alias("naive")).limit(0)
     cutoff = F.date_sub(F.lit(last), holdout_days - 1)

@@ -43,6 +43,17 @@ def daily_mean(readings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def order_by_date(means: DataFrame, limit: int | None = None) -> DataFrame:
+    """``position, date, mean_value`` in date order, positions from 1 without gaps.
+
+    ``means`` has one row per date, so the single sorted partition is bounded by
+    the calendar.  ``limit`` keeps the earliest dates only.
+    """
+    position = F.row_number().over(Window.orderBy("date")).cast("bigint")
+    ordered = means.select(position.alias("position"), "date", "mean_value").orderBy("position")
+    return ordered if limit is None else ordered.limit(limit)
+
+
 def daily_delta(df: DataFrame, value_col: str, by: tuple[str, ...] = (), date_col: str = "date") -> DataFrame:
     """Change of ``value_col`` from the previous present date, per ``by`` group.
 

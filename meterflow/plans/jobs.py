@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.functions import parse_day
 from meterflow.operators import clustering as K
 from meterflow.operators import curves as C
 from meterflow.operators import customers as M
@@ -24,9 +25,11 @@ from meterflow.sources import (
     scan_csv_header,
     scan_csv_positional,
     scan_delimited,
+    publish_partitions,
     scan_text,
     sink_csv,
     sink_json,
+    table_exists,
     write_table,
 )
 
@@ -113,45 +116,68 @@ def curve_ingest_job(spark: SparkSession, input_path: str, table_path: str, quar
     same tables.
     """
     canonical, quarantine = C.curve_ingest(scan_csv_header(spark, input_path))
-    stored = canonical.withColumn("month", F.date_format("date", "yyyy-MM"))
-    write_table(stored, table_path, partition_by=["month"])
+    write_curve_table(canonical, table_path)
     write_table(quarantine, quarantine_path)
     return canonical
 
 
-# Stored canonical curve table; ``month`` (yyyy-MM) is the partition column.
+# Stored canonical curve table.  A layer holds whole months (yyyy-MM); the newest
+# layer of a month is the current one.
 CURVE_TABLE_SCHEMA = (
-    "id string, date date, complete boolean, slots_dec array<decimal(28,10)>, usage_dec decimal(37,10), month string"
+    "id string, date date, complete boolean, slots_dec array<decimal(28,10)>, usage_dec decimal(37,10), "
+    "layer int, month string"
 )
 
 
+def write_curve_table(canonical: DataFrame, table_path: str) -> None:
+    """Store canonical curves as the first layer of a table, replacing it whole."""
+    stored = canonical.withColumn("month", F.date_format("date", "yyyy-MM")).withColumn("layer", F.lit(0))
+    write_table(stored, table_path, partition_by=["layer", "month"])
+
+
+def _current_layers(spark: SparkSession, table_path: str) -> tuple[DataFrame, int]:
+    """Current rows of a stored table, and the number of its next layer.
+
+    The newest layer of each month comes from the partition columns, one row per
+    calendar month, and prunes the scan.
+    """
+    stored = spark.read.schema(CURVE_TABLE_SCHEMA).parquet(table_path)
+    newest = stored.groupBy("month").agg(F.max("layer").alias("layer")).collect()
+    current = [f"{r['layer']}/{r['month']}" for r in newest]
+    rows = stored.where(F.concat_ws("/", F.col("layer").cast("string"), "month").isin(current))
+    return rows, max((r["layer"] for r in newest), default=0) + 1
+
+
 def read_curve_table(spark: SparkSession, table_path: str) -> DataFrame:
     """Canonical curves of a stored table, with exact decimals.
 
     The schema is given, so a table whose export was wholly rejected (and
     which therefore holds no data files) reads as empty.
     """
-    stored = spark.read.schema(CURVE_TABLE_SCHEMA).parquet(table_path)
-    return stored.select("id", "date", "complete", "slots_dec", "usage_dec")
+    return _current_layers(spark, table_path)[0].drop("layer", "month")
 
 
 def upsert_curve_table(spark: SparkSession, table_path: str, batch_export: DataFrame, quarantine_path: str) -> DataFrame:
-    """Merge a new export batch into a stored canonical curve table in place.
+    """Merge a new export batch into a stored canonical curve table.
 
     Meter-days the batch keeps replace the stored ones; new meter-days are
-    added; everything else stays.  Only the month partitions the batch
-    touches are rewritten, with dynamic partition overwrite: Spark stages the
-    new partition files and swaps them in at job commit, so a stopped merge
-    leaves the table as it was.  The batch's rejected rows are appended to
-    the quarantine table.  Applying the same batch twice changes nothing.
+    added; everything else stays.  Only the months the batch touches are read
+    and written: they form a new layer, which one rename publishes, so a merge
+    stopped at any point leaves the table as it was.  Rejected rows join the
+    quarantine table unless it holds them already.  Applying the same batch
+    twice changes nothing.
     """
     batch, quarantine = C.curve_ingest(batch_export)
-    batch = batch.withColumn("month", F.date_format("date", "yyyy-MM"))
-    stored = spark.read.schema(CURVE_TABLE_SCHEMA).parquet(table_path)
-    touched = batch.select("month").distinct()
-    current = stored.join(touched, "month", "left_semi")
-    merged = C.merge_curves(current.select(*batch.columns), batch)
-    write_table(merged, table_path, partition_by=["month"], dynamic=True)
+    days = batch_export.select(F.date_format(parse_day("DATA_DATE"), "yyyy-MM").alias("month"))
+    months = [r["month"] for r in days.where("month is not null").distinct().collect()]
+    current, layer = _current_layers(spark, table_path)
+    merged = C.merge_curves(current.where(F.col("month").isin(months)).select(*batch.columns), batch)
+    if months:
+        stored = merged.withColumn("month", F.date_format("date", "yyyy-MM"))
+        publish_partitions(stored, f"{table_path.rstrip('/')}/layer={layer}", ["month"])
+    if table_exists(spark, quarantine_path):
+        known = spark.read.schema(quarantine.schema).parquet(quarantine_path)
+        quarantine = quarantine.exceptAll(known)
     write_table(quarantine, quarantine_path, mode="append")
     return read_curve_table(spark, table_path)
 

@@ -117,6 +117,11 @@ def daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.daily_mean(_trend_readings(spark, data_dir))
 
 
+def order_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """position, date, mean_value: the days with readings, earliest first."""
+    return T.order_by_date(daily_mean(spark, data_dir))
+
+
 def consumption_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """date, delta, flag of the all-meter daily mean."""
     return T.consumption_trend(_trend_readings(spark, data_dir))
@@ -340,6 +345,17 @@ def vacancy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.vacancy_trend(O.vacancy_rate(_daily(spark, data_dir), _communities(spark, data_dir)))
 
 
+def community_vacancy_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """community_id, n_homes, n_long, n_short, longest_run: long vacancy apart
+    from short absences."""
+    return O.vacancy_persistence(_daily(spark, data_dir), _communities(spark, data_dir))
+
+
+def community_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """community_id, month, peak_load, peak_ts, n_meters, load_factor."""
+    return O.community_peak_load(_canonical(spark, data_dir), _communities(spark, data_dir))
+
+
 def typical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """community_id, slot, typical, n_curves."""
     return O.typical_profile(_canonical(spark, data_dir), _communities(spark, data_dir))

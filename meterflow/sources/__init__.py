@@ -8,7 +8,7 @@ from meterflow.sources.files import (
     scan_delimited,
     scan_libsvm,
 )
-from meterflow.sources.sinks import sink_json, sink_csv, write_table, vectors_to_json
+from meterflow.sources.sinks import publish_partitions, sink_csv, sink_json, table_exists, vectors_to_json, write_table
 
 __all__ = [
     "read_table",
@@ -20,6 +20,8 @@ __all__ = [
     "scan_libsvm",
     "sink_json",
     "sink_csv",
+    "publish_partitions",
+    "table_exists",
     "write_table",
     "vectors_to_json",
 ]

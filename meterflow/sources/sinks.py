@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.ml.linalg import VectorUDT
 
@@ -48,6 +48,12 @@ def _hadoop_fs(df: DataFrame, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder or file exists at ``path``, on any file system."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def _atomic_write(df: DataFrame, path: str, mode: str, write) -> None:
     fs, target = _hadoop_fs(df, path)
     exists = fs.exists(target)
@@ -58,7 +64,9 @@ def _atomic_write(df: DataFrame, path: str, mode: str, write) -> None:
     if mode == "append" or (exists and mode == "overwrite"):
         write(df.write.mode(mode), path)
         return
-    staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex}"
+    # Readers skip names that start with a dot, should a stopped run leave it.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    staging = f"{parent}{slash}.staging-{name.replace('=', '-')}-{uuid.uuid4().hex}"
     write(df.write.mode("error"), staging)
     _, jstaging = _hadoop_fs(df, staging)
     if not fs.rename(jstaging, target):
@@ -77,6 +85,11 @@ def sink_csv(df: DataFrame, path: str, mode: str = "error", header: bool = False
     )
 
 
+def publish_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """New parquet folder that appears at ``path`` only when it is complete."""
+    _atomic_write(df, path, "error", lambda w, p: w.partitionBy(*partition_by).parquet(p))
+
+
 def write_table(
     df: DataFrame,
     path: str,

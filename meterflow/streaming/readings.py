@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from meterflow.operators.readings import parse_feed
+from meterflow.operators.readings import parse_feed, readings_daily_usage
 from meterflow.operators.trend import project_readings
 from meterflow.streaming.changelog import changelog_sink, read_latest
 
@@ -63,22 +63,6 @@ def daily_mean_result(spark: SparkSession, table_path: str) -> DataFrame:
     return latest.select("date", (F.col("sum_value").cast("double") / F.col("n")).alias("mean_value"), "n")
 
 
-def _daily_totals(batch: DataFrame) -> DataFrame:
-    """Per changed meter-day: de-duplicate its collected readings (first
-    received copy of each reading time, then the smallest value) and total."""
-    first = F.transform(
-        F.array_distinct(F.transform("readings", lambda r: r["read_ts"])),
-        lambda ts: F.array_min(F.filter("readings", lambda r: r["read_ts"] == ts)),
-    )
-    total = F.aggregate(first, F.lit(0).cast("decimal(37,10)"), lambda acc, r: (acc + r["value_dec"]).cast("decimal(37,10)"))
-    return batch.select(
-        "meter",
-        "date",
-        F.size(first).cast("bigint").alias("n_readings"),
-        total.cast("double").alias("sum_value"),
-    ).withColumn("mean_value", F.col("sum_value") / F.col("n_readings"))
-
-
 def start_daily_usage_stream(
     spark: SparkSession,
     source_dir: str,
@@ -90,13 +74,13 @@ def start_daily_usage_stream(
     files_per_batch: int = 100,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
-    """Validate, de-duplicate and total readings per meter and day.
+    """Validate and de-duplicate readings for totals per meter and day.
 
     Two queries share the source: invalid rows go to an append-only
     quarantine table (the file sink's log makes it exactly-once); valid rows
-    feed a per-meter-day state holding that day's distinct copies, from
-    which each changed day is re-totalled.  The state of a meter-day is
-    bounded by its readings of one day.
+    feed a state with the first copy of each meter's reading time, and every
+    changed reading goes to the table.  ``daily_usage_result`` totals them, so
+    neither the state nor a batch ever holds a whole meter-day in one row.
     """
     feed = _source(spark, source_dir, schema, source_format, files_per_batch)
     parsed = parse_feed(feed)
@@ -111,14 +95,12 @@ def start_daily_usage_stream(
         available_now,
     ).start()
     valid = parsed.where(F.col("reason").isNull())
-    per_day = valid.groupBy("meter", F.to_date("read_ts").alias("date")).agg(
-        F.collect_set(F.struct("read_ts", "recv_ts", "value_dec")).alias("readings")
-    )
-    sink = changelog_sink(table_path)
+    first = valid.groupBy("meter", "read_ts").agg(F.min(F.struct("recv_ts", "value_dec")).alias("_first"))
+    first = first.select("meter", "read_ts", F.col("_first.value_dec").alias("value_dec"))
     q2 = _trigger(
-        per_day.writeStream.outputMode("update")
+        first.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/usage")
-        .foreachBatch(lambda batch, epoch: sink(_daily_totals(batch), epoch)),
+        .foreachBatch(changelog_sink(table_path)),
         available_now,
     ).start()
     return [q1, q2]
@@ -126,4 +108,4 @@ def start_daily_usage_stream(
 
 def daily_usage_result(spark: SparkSession, table_path: str) -> DataFrame:
     """``meter, date, n_readings, sum_value, mean_value`` as of the last batch."""
-    return read_latest(spark, table_path, ["meter", "date"])
+    return readings_daily_usage(read_latest(spark, table_path, ["meter", "read_ts"]))

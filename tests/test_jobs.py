@@ -98,7 +98,7 @@ def test_upsert_replaces_and_is_idempotent(spark, data_root, scratch):
     day = parse_day("DATA_DATE")
     target, _ = C.curve_ingest(export.where(day <= F.lit("2024-03-31").cast("date")))
     table = f"{scratch}/curves"
-    target.withColumn("month", F.date_format("date", "yyyy-MM")).write.partitionBy("month").parquet(table)
+    jobs.write_curve_table(target, table)
     batch = export.where(day >= F.lit("2024-03-01").cast("date"))
     once = normalize(spark_rows(jobs.upsert_curve_table(spark, table, batch, f"{scratch}/q")))
     twice = normalize(spark_rows(jobs.upsert_curve_table(spark, table, batch, f"{scratch}/q")))
