@@ -336,6 +336,34 @@ def curve_quality_report(export: DataFrame) -> DataFrame:
     )
 
 
+def export_latency(exports: DataFrame) -> DataFrame:
+    """``export_day, n_arrived, n_only_incomplete, n_reexported, max_wait_h``.
+
+    A meter-day arrives with its earliest ``exported_at``.  Counted are those
+    that never had a complete row, and those that arrived cut short and were
+    completed later, with the longest wait in hours.
+    """
+    rows = exports.select(
+        F.trim(F.col("ID")).alias("id"),
+        parse_day("DATA_DATE").alias("date"),
+        "exported_at",
+        F.coalesce(F.col("DATA_WHOLE_FLAGS") == "1", F.lit(False)).alias("_whole"),
+    ).where((F.col("id") != "") & F.col("date").isNotNull())
+    days = rows.groupBy("id", "date").agg(
+        F.min("exported_at").alias("_first"),
+        F.min(F.when(F.col("_whole"), F.col("exported_at"))).alias("_complete"),
+        F.bool_or("_whole").alias("_ever"),
+    )
+    late = F.col("_complete") > F.col("_first")
+    wait = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("_complete")) / F.lit(3600.0 * 1_000_000)
+    return days.groupBy(F.to_date("_first").alias("export_day")).agg(
+        F.count(F.lit(1)).alias("n_arrived"),
+        F.count_if(~F.col("_ever")).alias("n_only_incomplete"),
+        F.count_if(late).alias("n_reexported"),
+        F.max(F.when(late, wait)).alias("max_wait_h"),
+    )
+
+
 def incomplete_curves(export: DataFrame) -> DataFrame:
     """Valid daily curves cut short: zero in P96 after a nonzero slot.
 

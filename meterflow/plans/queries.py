@@ -234,6 +234,11 @@ def curve_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.curve_quality_report(read_table(spark, data_dir, "load_curves"))
 
 
+def curve_export_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """export_day, n_arrived, n_only_incomplete, n_reexported, max_wait_h."""
+    return C.export_latency(read_table(spark, data_dir, "curve_exports"))
+
+
 def incomplete_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """id, date, first_zero_slot, flagged_complete, has_complete_copy."""
     return C.incomplete_curves(read_table(spark, data_dir, "load_curves"))

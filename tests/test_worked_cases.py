@@ -74,6 +74,16 @@ def test_cut_curves_gaps_and_quality(spark):
     assert rows(report) == [("a", 4, 0, 0, 1, 1, 2), ("b", 2, 1, 0, 0, 1, 1)]
 
 
+def test_wait_for_a_complete_export(spark):
+    at = dt.datetime(2024, 5, 2, 6)
+    exports = spark.createDataFrame([
+        ("a", "2024/05/01", "0", at), ("a", "2024/05/01", "1", at + dt.timedelta(hours=30)),
+        ("a", "2024/05/01", "1", at + dt.timedelta(hours=40)), ("b", "2024/05/01", None, at),
+        ("c", "2024/05/01", "0", at), ("c", "2024/05/01", "1", at), ("c", "junk", "1", at), (" ", "2024/05/01", "1", at),
+    ], "ID string, DATA_DATE string, DATA_WHOLE_FLAGS string, exported_at timestamp_ntz")
+    assert rows(C.export_latency(exports)) == [(D(2024, 5, 2), 3, 1, 1, 30.0)]
+
+
 def test_days_in_order_have_positions_without_gaps(spark):
     means = spark.createDataFrame([(D(2024, 5, 9), 3.0), (D(2024, 5, 1), 1.0), (D(2024, 5, 2), 2.0)], "date date, mean_value double")
     assert [tuple(r) for r in T.order_by_date(means).collect()] == [(1, D(2024, 5, 1), 1.0), (2, D(2024, 5, 2), 2.0), (3, D(2024, 5, 9), 3.0)]
