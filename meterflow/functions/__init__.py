@@ -26,7 +26,7 @@ from meterflow.functions.endpoints import (
     prefix_mask,
     endpoint_host,
 )
-from meterflow.functions.calendar import season_of, time_band_of_slot, BANDS
+from meterflow.functions.calendar import season_of, BANDS
 
 __all__ = [
     "clean_text",
@@ -47,6 +47,5 @@ __all__ = [
     "prefix_mask",
     "endpoint_host",
     "season_of",
-    "time_band_of_slot",
     "BANDS",
 ]

@@ -17,10 +17,3 @@ def season_of(col) -> Column:
         .when(m.isin(6, 7, 8), "summer")
         .otherwise("autumn")
     )
-
-
-def time_band_of_slot(slot) -> Column:
-    """Band name of a quarter-hour slot numbered 1 to 96."""
-    c = F.col(slot) if isinstance(slot, str) else slot
-    idx = F.floor((c - 1) / 24).cast("int")
-    return F.element_at(F.array(*[F.lit(b) for b in BANDS]), idx + 1)

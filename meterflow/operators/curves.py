@@ -103,17 +103,17 @@ def day_candidates(parsed: DataFrame) -> DataFrame:
     return valid.groupBy("id", "date").agg(F.collect_set(F.struct("slots_dec", "complete")).alias("cands"))
 
 
-def decide_days(cands: DataFrame) -> DataFrame:
+def decide_days(cands: DataFrame, *carried: str) -> DataFrame:
     """Resolve each meter-day's candidates.
 
     One distinct curve is kept; among several, the single curve flagged
     complete wins; otherwise the day is ``ambiguous``.  Columns: ``id, date,
-    status, complete, slots_dec, usage_dec, cands``.
+    status, complete, slots_dec, usage_dec, cands`` and the ``carried`` ones.
     """
     distinct = F.array_distinct(F.transform("cands", lambda c: c["slots_dec"]))
     flagged = F.array_distinct(F.transform(F.filter("cands", lambda c: c["complete"]), lambda c: c["slots_dec"]))
     winner = F.when(F.size(distinct) == 1, F.get(distinct, 0)).when(F.size(flagged) == 1, F.get(flagged, 0))
-    decided = cands.select("id", "date", "cands", winner.alias("slots_dec"))
+    decided = cands.select("id", "date", "cands", winner.alias("slots_dec"), *carried)
     complete = F.exists("cands", lambda c: c["complete"] & (c["slots_dec"] == F.col("slots_dec")))
     return decided.select(
         "id",
@@ -123,6 +123,7 @@ def decide_days(cands: DataFrame) -> DataFrame:
         "slots_dec",
         slot_sum().alias("usage_dec"),
         "cands",
+        *carried,
     )
 
 
@@ -174,6 +175,44 @@ def curve_ingest(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     return canonical, rejected.unionByName(ambiguous)
 
 
+def repair_curves(export: DataFrame, reading_curves: DataFrame) -> DataFrame:
+    """``id, date, slots, n_export, n_feed, n_missing, usage`` of every meter-day
+    that the export delivered only faulty or incomplete.
+
+    A slot takes the value on which the day's export rows agree, else the one of
+    ``reading_curves`` (``meter, date, slots_dec``), else NULL.  The zeros that
+    end an incomplete row are a cut, not a measurement.  ``usage`` is NULL
+    while a slot is missing.
+    """
+    measured_from_end = F.array_position(F.reverse(F.transform("slots_dec", lambda x: F.coalesce(x != 0, F.lit(True)))), True)
+    cut_after = F.when(F.col("complete"), N_SLOTS).when(measured_from_end == 0, 0).otherwise(N_SLOTS + 1 - measured_from_end)
+    rows = parse_export(export).where((F.col("id") != "") & F.col("date").isNotNull()).withColumn("_end", cut_after)
+    usable = F.transform("slots_dec", lambda x, i: F.when((x >= 0) & (i < F.col("_end")), x))
+    valid = F.when(F.col("reason").isNull(), F.struct("slots_dec", "complete"))
+    days = rows.groupBy("id", "date").agg(F.collect_set(valid).alias("cands"), F.collect_set(usable).alias("_usable"))
+    faulty = decide_days(days, "_usable").where(~F.coalesce("complete", F.lit(False)))
+
+    values = F.transform(
+        F.sequence(F.lit(0), F.lit(N_SLOTS - 1)),
+        lambda i: F.array_distinct(F.filter(F.transform("_usable", lambda c: F.get(c, i)), lambda x: x.isNotNull())),
+    )
+    agreed = F.transform(values, lambda v: F.when(F.size(v) == 1, F.get(v, 0)))
+    feed = reading_curves.select(F.col("meter").alias("id"), "date", F.col("slots_dec").alias("_feed"))
+    both = faulty.select("id", "date", agreed.alias("_export")).join(feed, ["id", "date"], "left")
+    filled = F.transform("_export", lambda x, i: F.coalesce(x, F.get("_feed", i)))
+    present = lambda name: F.size(F.filter(name, lambda x: x.isNotNull()))
+    counted = both.withColumn("_slots", filled).withColumns({"n_export": present("_export"), "_filled": present("_slots")})
+    return counted.select(
+        "id",
+        "date",
+        F.col("_slots").cast("array<double>").alias("slots"),
+        "n_export",
+        (F.col("_filled") - F.col("n_export")).alias("n_feed"),
+        (N_SLOTS - F.col("_filled")).alias("n_missing"),
+        slot_sum("_slots").cast("double").alias("usage"),
+    )
+
+
 def merge_curves(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert canonical curves by ``(id, date)``: rows of ``batch`` replace or
     extend ``target``; target meter-days absent from the batch stay.

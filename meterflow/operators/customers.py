@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import blank_to_null
@@ -91,5 +89,32 @@ def orphan_meters(curve_ids: DataFrame, reading_ids: DataFrame, master_ids: Data
     )
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def customer_history(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Registration log to ``(periods, rejected rows)``.
+
+    Periods are ``user_id, valid_from, valid_to, community_id``: the unbroken
+    stays of each customer in one community; ``valid_to`` is the first day after
+    the stay, NULL while it lasts.  Of several entries for one customer and day
+    the latest counts.  Rejected rows keep their text and get a ``reason``.
+    """
+    user, change, community = blank_to_null("user_id"), F.lower(blank_to_null("change")), blank_to_null("community_id")
+    known = F.coalesce(change.isin("open", "transfer", "close"), F.lit(False))
+    reason = (
+        F.when(user.isNull(), "empty_user_id")
+        .when(F.col("effective_on").isNull(), "no_effective_day")
+        .when(~known, "unknown_change")
+        .when((change != "close") & community.isNull(), "no_community")
+    )
+    marked = changes.withColumn("reason", reason)
+    entries = marked.where("reason is null").select(
+        user.alias("user_id"), "effective_on", "entered_at", change.alias("change"), community.alias("community_id")
+    )
+    newest_first = F.coalesce(-F.unix_micros(F.col("entered_at").cast("timestamp")), F.lit(2**63 - 1))
+    entry = F.min(F.struct(newest_first.alias("_at"), "change", "community_id"))
+    days = entries.groupBy("user_id", "effective_on").agg(entry.alias("_e")).select(
+        "user_id", "effective_on", F.when(F.col("_e.change") != "close", F.col("_e.community_id")).alias("community_id")
+    )
+    w = Window.partitionBy("user_id").orderBy("effective_on")
+    moves = days.withColumn("_before", F.lag("community_id").over(w)).where(~F.col("community_id").eqNullSafe(F.col("_before")))
+    periods = moves.withColumn("valid_to", F.lead("effective_on").over(w)).where("community_id is not null")
+    return periods.select("user_id", F.col("effective_on").alias("valid_from"), "valid_to", "community_id"), marked.where("reason is not null")

@@ -8,7 +8,7 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import capture_time, endpoint_host, endpoint_pair, mask_endpoint, prefix_mask
@@ -144,3 +144,32 @@ def top_sources(lines: DataFrame, k: int = 20, capacity: int = 2000) -> DataFram
     summaries = hosts.mapInPandas(_frequent_items(capacity), "host string, n long")
     merged = summaries.groupBy("host").agg(F.sum("n").alias("est_lines"))
     return merged.orderBy(F.col("est_lines").desc(), F.col("host").asc()).limit(k)
+
+
+def _merge_sessions(parts: DataFrame, keys: list[str], idle: int) -> DataFrame:
+    """Join stretches of traffic whose pause is at most ``idle`` seconds."""
+    w = Window.partitionBy(*keys).orderBy("start_ts")
+    pause = F.timestamp_diff("SECOND", F.lag("end_ts").over(w), F.col("start_ts"))
+    opened = parts.withColumn("_new", F.when(pause <= idle, 0).otherwise(1))
+    return opened.withColumn("_session", F.sum("_new").over(w)).groupBy(*keys, "_session").agg(
+        F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("n_lines").alias("n_lines")
+    )
+
+
+def flow_sessions(lines: DataFrame, idle: int = 1800) -> DataFrame:
+    """``IN, OUT, start_ts, end_ts, n_lines``: the lines of each directed pair,
+    split where the pair was silent for more than ``idle`` seconds.
+
+    Lines without a valid capture time or endpoint pair are left out.  Lines are
+    counted per second before the shuffle, and sessions are formed per day
+    first and then joined across midnight, so the busiest pair is spread over
+    as many tasks as the capture has days.
+    """
+    src, dst = endpoint_pair("value")
+    timed = lines.select(src.alias("IN"), dst.alias("OUT"), capture_time("value").alias("start_ts")).where(
+        F.col("start_ts").isNotNull() & (F.col("IN") != "-")
+    )
+    seconds = timed.groupBy("IN", "OUT", "start_ts").agg(F.count(F.lit(1)).alias("n_lines"))
+    seconds = seconds.withColumns({"end_ts": F.col("start_ts"), "_day": F.to_date("start_ts")})
+    daily = _merge_sessions(seconds, ["IN", "OUT", "_day"], idle)
+    return _merge_sessions(daily.drop("_session"), ["IN", "OUT"], idle).drop("_session")

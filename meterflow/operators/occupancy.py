@@ -212,7 +212,65 @@ def peer_comparison(daily: DataFrame, types: DataFrame, benchmark: DataFrame | N
     )
 
 
+def occupancy_assessment(daily: DataFrame, clean_master: DataFrame, rates: DataFrame, max_vacancy: float = 0.1, low_share: float = 0.2) -> DataFrame:
+    """``id, month, mean_usage, typical_usage, status`` per home and month.
+
+    ``typical_usage`` is the median home of the same customer type in
+    communities whose vacancy ``rate`` is at most ``max_vacancy`` that month.  A
+    home that uses less than ``low_share`` of it is low; being low now and in the
+    home's previous comparable month tells vacant homes from moves.
+    """
+    homes = clean_master.where("community_id is not null and user_type is not null").select(
+        F.col("user_id").alias("id"), "community_id", "user_type"
+    )
+    months = daily.groupBy("id", F.trunc("date", "month").alias("month")).agg(
+        (F.sum("usage_dec").cast("double") / F.count(F.lit(1))).alias("mean_usage")
+    ).join(homes, "id")
+    lived_in = rates.where(F.col("rate") <= max_vacancy).select("community_id", "month")
+    typical = exact_median(months.join(lived_in, ["community_id", "month"], "left_semi"), ["user_type", "month"], "mean_usage")
+    # One row per customer type and month, both short lists.
+    typical = typical.select("user_type", "month", F.col("median").alias("typical_usage"))
+    compared = months.join(F.broadcast(typical), ["user_type", "month"], "left").withColumn(
+        "_low", F.col("mean_usage") < low_share * F.col("typical_usage")
+    )
+    earlier = Window.partitionBy("id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    low, before = F.col("_low"), F.col("_before")
+    status = (
+        F.when(low.isNull(), "unknown")
+        .when(low & F.coalesce(before, F.lit(True)), "vacant")
+        .when(low, "moved_out")
+        .when(before, "moved_in")
+        .otherwise("occupied")
+    )
+    marked = compared.withColumn("_before", F.last("_low", ignorenulls=True).over(earlier))
+    return marked.select("id", "month", "mean_usage", "typical_usage", status.alias("status"))
+
+
+def registration_check(assessment: DataFrame, history: DataFrame) -> DataFrame:
+    """``id, month, status, registered_days, finding``: observed occupancy
+    against the registration periods of the same customer.
+
+    Finds homes in use without any registered day and homes that are registered
+    for the whole month but stand vacant.
+    """
+    end = F.add_months("month", 1)
+    known = assessment.where("status <> 'unknown'").select("id", "month", "status")
+    periods = history.withColumnRenamed("user_id", "id")
+    overlap = F.datediff(F.least(F.coalesce("valid_to", end), end), F.greatest("valid_from", "month"))
+    days = known.join(periods, "id", "left").groupBy("id", "month", "status").agg(
+        F.sum(F.greatest(F.coalesce(overlap, F.lit(0)), F.lit(0))).cast("int").alias("registered_days")
+    )
+    finding = (
+        F.when((F.col("status") == "occupied") & (F.col("registered_days") == 0), "unregistered_use")
+        .when((F.col("status") == "vacant") & (F.col("registered_days") == F.datediff(end, "month")), "registered_vacant")
+        .otherwise("none")
+    )
+    return days.withColumn("finding", finding)
+
+
 __all__ = [
+    "occupancy_assessment",
+    "registration_check",
     "move_events",
     "community_flow",
     "community_peak_load",

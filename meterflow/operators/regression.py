@@ -16,7 +16,8 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions import iso_weekday, days_since_epoch
+from meterflow.functions import clean_text, days_since_epoch, iso_weekday, parse_decimal
+from meterflow.operators.usage import daily_temperature
 
 MAX_ITER = 10
 MAX_DEPTH = 5
@@ -57,6 +58,73 @@ def parse_libsvm_lines(lines: DataFrame, col: str = "line", num_features: int |
     return parsed.select("line", "label", dense.alias("features"))
 
 
+_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def labelled_points(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataFrame]:
+    """LIBSVM text to ``(points, malformed lines)``.
+
+    Points are ``label, indices, values`` as written, counted from 1; blank lines
+    and ``#`` comments are skipped.  Malformed are lines whose label or values
+    are not finite decimal numbers or whose indices do not ascend from 1 up;
+    they keep their text and get a ``reason``.
+    """
+
+    def number(text):
+        value = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+        return F.when(F.abs(value) < float("inf"), value)
+
+    text = lines.select(F.col(col).alias("line"), clean_text(col).alias("_text")).where("_text <> '' and _text not like '#%'")
+    tokens = text.withColumn("_t", F.split("_text", r"\s+"))
+    entries = F.slice("_t", F.lit(2), F.size("_t") - 1)
+    index = lambda t: F.when(t.rlike("^[0-9]+:[^:]+$"), F.substring_index(t, ":", 1).try_cast("bigint"))
+    parsed = tokens.select(
+        "line",
+        number(F.get("_t", F.lit(0))).alias("label"),
+        F.transform(entries, index).alias("indices"),
+        F.transform(entries, lambda t: number(F.substring_index(t, ":", -1))).alias("values"),
+    )
+    ascending = F.forall(F.transform("indices", lambda x, i: x > F.when(i == 0, 0).otherwise(F.get("indices", i - 1))), lambda ok: ok)
+    reason = (
+        F.when(F.col("label").isNull(), "bad_label")
+        .when(F.exists("indices", lambda x: x.isNull()) | F.exists("values", lambda x: x.isNull()), "bad_entry")
+        .when(~ascending, "indices_not_ascending")
+    )
+    marked = parsed.withColumn("reason", reason)
+    return marked.where("reason is null").select("label", "indices", "values"), marked.where("reason is not null").select("line", "reason")
+
+
+POINT_FEATURES = ("user_type", "weekend", "weekday", "day_of_month", "temp_c", "prev_usage", "mean7")
+
+
+def usage_points(daily: DataFrame, types: DataFrame, weather: DataFrame) -> DataFrame:
+    """``id, date, label`` and the columns of ``POINT_FEATURES`` per meter-day.
+
+    A feature that is not known is NULL.  None looks at the day itself or later.
+    """
+    coded = types.select("id", parse_decimal("user_type").cast("double").alias("user_type"))
+    days = forecast_features(daily).join(F.broadcast(daily_temperature(weather)), "date", "left").join(coded, "id", "left")
+    days = days.withColumn("day_of_month", F.dayofmonth("date"))
+    return days.select("id", "date", "label", *[F.col(c).cast("double").alias(c) for c in POINT_FEATURES])
+
+
+def regression_points(points: DataFrame) -> DataFrame:
+    """``id, date, label, features`` of the meter-days with all features."""
+    return points.dropna(subset=list(POINT_FEATURES)).select("id", "date", "label", F.array(*POINT_FEATURES).alias("features"))
+
+
+def missing_features(points: DataFrame) -> DataFrame:
+    """``feature, n_days``: the meter-days that lack each feature."""
+    counts = points.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in POINT_FEATURES])
+    return counts.unpivot([], list(POINT_FEATURES), "feature", "n_days")
+
+
+def libsvm_lines(points: DataFrame) -> DataFrame:
+    """``label`` and ``features`` as LIBSVM text in one column; zeros are omitted."""
+    entries = F.transform("features", lambda x, i: F.when(x != 0, F.concat((i + 1).cast("string"), F.lit(":"), x.cast("string"))))
+    return points.select(F.concat_ws(" ", F.col("label").cast("string"), entries).alias("line"))
+
+
 def hash_split(df: DataFrame, key_col: str, train: float = 0.7, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Deterministic random split on a hash of ``key_col`` and the seed.
 

@@ -265,3 +265,30 @@ def usage_quantiles_by_community(daily: DataFrame, communities: DataFrame, accur
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+def usage_cube(canonical: DataFrame, types: DataFrame, weather: DataFrame, bands=DEFAULT_BANDS, step: int = 5) -> DataFrame:
+    """``season, band, temp_band, user_type, usage, n_meters, n_days,
+    mean_per_day`` for every subset of the four dimensions.
+
+    Dimensions outside a subset are NULL; an unknown temperature or customer
+    type is ``'unknown'``, so every subset adds up to the same total.  Curves
+    are summed per meter, season and temperature band before the subsets are
+    formed, so the cube expands a few rows per meter, not its days.
+    """
+    temp = (F.floor(F.col("temp_c") / step) * step).cast("int").cast("string")
+    names = [f"_b{i}" for i in range(len(bands))]
+    curves = canonical.join(F.broadcast(daily_temperature(weather)), "date", "left").select(
+        "id", season_of("date").alias("season"), F.coalesce(temp, F.lit("unknown")).alias("temp_band"),
+        *[_band_sum(lo, hi).alias(n) for n, (_, lo, hi) in zip(names, bands)],
+    )
+    meters = curves.groupBy("id", "season", "temp_band").agg(F.count(F.lit(1)).alias("_days"), *[F.sum(n).alias(n) for n in names])
+    stacked = ", ".join(f"'{b[0]}', `{n}`" for n, b in zip(names, bands))
+    rows = meters.selectExpr("id", "season", "temp_band", "_days", f"stack({len(bands)}, {stacked}) as (band, usage_dec)")
+    rows = rows.join(types, "id", "left").withColumn("user_type", F.coalesce("user_type", F.lit("unknown")))
+    cube = rows.cube("season", "band", "temp_band", "user_type").agg(
+        F.sum("usage_dec").cast("double").alias("usage"), F.count_distinct("id").alias("n_meters"), F.sum("_days").alias("_days")
+    )
+    # Every curve has one row in each band.
+    days = F.when(F.col("band").isNull(), F.col("_days") / len(bands)).otherwise(F.col("_days")).cast("bigint")
+    return cube.withColumn("n_days", days).withColumn("mean_per_day", F.col("usage") / F.col("n_days")).drop("_days")

@@ -29,6 +29,7 @@ from meterflow.sources import (
     scan_text,
     sink_csv,
     sink_json,
+    sink_text,
     table_exists,
     write_table,
 )
@@ -211,3 +212,32 @@ def forecast_job(spark: SparkSession, daily: DataFrame, table_path: str, model_p
     model.write().overwrite().save(model_path)
     write_table(forecasts, table_path)
     return forecasts
+
+
+def customer_history_job(spark: SparkSession, changes: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Write each customer's dated communities as a table, and rejected log rows with a reason."""
+    history, rejected = M.customer_history(changes)
+    write_table(history, table_path)
+    write_table(rejected, quarantine_path)
+    return history
+
+
+def labelled_points_job(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str) -> DataFrame:
+    """LIBSVM text to a table of sparse points, and malformed lines with a reason."""
+    points, malformed = G.labelled_points(scan_text(spark, input_path), col="value")
+    write_table(points, table_path)
+    write_table(malformed, quarantine_path)
+    return points
+
+
+def regression_points_job(
+    spark: SparkSession, daily: DataFrame, types: DataFrame, weather: DataFrame, output_path: str
+) -> DataFrame:
+    """Write usage points as LIBSVM text, the input of :func:`train_regressor_job`, and
+    at ``output + "_missing"`` how many meter-days lack each feature."""
+    points = G.usage_points(daily, types, weather).persist(StorageLevel.MEMORY_AND_DISK)
+    sink_text(G.libsvm_lines(G.regression_points(points)), output_path)
+    missing = G.missing_features(points)
+    sink_json(missing, output_path.rstrip("/") + "_missing")
+    points.unpersist()
+    return missing

@@ -109,6 +109,11 @@ def top_sources_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.top_sources(read_table(spark, data_dir, "packet_log"), 20)
 
 
+def flow_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IN, OUT, start_ts, end_ts, n_lines: traffic of each pair between pauses of half an hour."""
+    return FL.flow_sessions(read_table(spark, data_dir, "packet_log"))
+
+
 # --- reading feed ----------------------------------------------------------------
 
 
@@ -206,6 +211,12 @@ def orphan_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.orphan_meters(ids("load_curves", "ID"), ids("meter_readings", "meter_id"), ids("meter_customers", "user_id"))
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """user_id, valid_from, valid_to, community_id: where each customer was registered when."""
+    periods, _ = M.customer_history(read_table(spark, data_dir, "customer_changes"))
+    return periods
+
+
 # --- load curves -----------------------------------------------------------------
 
 
@@ -214,6 +225,11 @@ def curve_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.present_curves(_canonical(spark, data_dir))
 
 
+def curve_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, date, slots, n_export, n_feed, n_missing, usage of faulty curves filled from the feed."""
+    return C.repair_curves(read_table(spark, data_dir, "load_curves"), R.readings_to_curves(_deduped(spark, data_dir)))
+
+
 def prepare_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """key, id, date, features."""
     return C.prepare_curves(read_table(spark, data_dir, "load_curves"))
@@ -292,6 +308,11 @@ def weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.weather_sensitivity(_daily(spark, data_dir), read_table(spark, data_dir, "weather_daily"))
 
 
+def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """season, band, temp_band, user_type, usage, n_meters, n_days, mean_per_day with all subtotals."""
+    return U.usage_cube(_canonical(spark, data_dir), _types(spark, data_dir), read_table(spark, data_dir, "weather_daily"))
+
+
 def meter_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """id, slot, mean_value, n_days."""
     return U.meter_load_profile(_canonical(spark, data_dir))
@@ -376,6 +397,16 @@ def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.peer_comparison(_daily(spark, data_dir), _types(spark, data_dir))
 
 
+def occupancy_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, month, mean_usage, typical_usage, status: which homes are lived in."""
+    return O.occupancy_assessment(_daily(spark, data_dir), _clean_master(spark, data_dir), vacancy_rate(spark, data_dir))
+
+
+def registration_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, month, status, registered_days, finding: occupancy against registration."""
+    return O.registration_check(occupancy_assessment(spark, data_dir), customer_history(spark, data_dir))
+
+
 # --- clustering ------------------------------------------------------------------
 
 
@@ -421,6 +452,21 @@ def customer_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- regression and forecasts ----------------------------------------------------
 
 
+def labelled_points_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, indices, values of every well-formed labelled line."""
+    from meterflow.operators.regression import labelled_points
+
+    points, _ = labelled_points(read_table(spark, data_dir, "train_points"))
+    return points
+
+
+def regression_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, date, label, features: daily usage with what was known the day before."""
+    from meterflow.operators.regression import regression_points as complete, usage_points
+
+    return complete(usage_points(_daily(spark, data_dir), _types(spark, data_dir), read_table(spark, data_dir, "weather_daily")))
+
+
 def train_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """prediction, label of the 30% hold-out of the labelled points."""
     from meterflow.operators.regression import parse_libsvm_lines, train_regressor as fit

@@ -8,7 +8,7 @@ from meterflow.sources.files import (
     scan_delimited,
     scan_libsvm,
 )
-from meterflow.sources.sinks import publish_partitions, sink_csv, sink_json, table_exists, vectors_to_json, write_table
+from meterflow.sources.sinks import publish_partitions, sink_csv, sink_json, sink_text, table_exists, vectors_to_json, write_table
 
 __all__ = [
     "read_table",
@@ -19,6 +19,7 @@ __all__ = [
     "scan_delimited",
     "scan_libsvm",
     "sink_json",
+    "sink_text",
     "sink_csv",
     "publish_partitions",
     "table_exists",

@@ -78,6 +78,11 @@ def sink_json(df: DataFrame, path: str, mode: str = "error") -> None:
     _atomic_write(_vectors_to_arrays(df), path, mode, lambda w, p: w.json(p))
 
 
+def sink_text(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Text folder with the lines of the only column."""
+    _atomic_write(df, path, mode, lambda w, p: w.text(p))
+
+
 def sink_csv(df: DataFrame, path: str, mode: str = "error", header: bool = False) -> None:
     """CSV folder; vectors and arrays become one JSON-array cell."""
     _atomic_write(
