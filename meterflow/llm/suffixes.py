@@ -239,15 +239,19 @@ def _reaches(texts: DataFrame, length: int) -> DataFrame:
     """For each run with different neighbours at its anchor, the repeated windows' first and last place."""
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        held, enough = [], GROUP_BYTES
         for batch in batches:
-            held.append(batch)
-            if sum(b.nbytes for b in held) >= GROUP_BYTES:
+            rows = max(1, batch.num_rows * GROUP_BYTES // max(1, batch.nbytes))
+            for at in range(0, batch.num_rows, rows):
+                held.append(batch.slice(at, rows))
+                if sum(b.nbytes for b in held) < enough:
+                    continue
                 table = pa.Table.from_batches(held).combine_chunks()
                 anchors = table.column("anchor").to_numpy()
-                # The last anchor may go on in the next batch.
+                # The last anchor may go on in the next slice.
                 full = int(np.searchsorted(anchors, anchors[-1]))
                 held = table.slice(full).to_batches()
+                enough = GROUP_BYTES if full else 2 * enough
                 if full:
                     yield solved(table.slice(0, full))
         if held:
