@@ -8,6 +8,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -216,6 +217,26 @@ def test_leaks_with_replaced_words_are_found(spark):
     assert kept.columns == docs.columns and kept.count() == len(texts) - 2
 
 
+def test_every_allowed_replacement_is_found(spark):
+    """Items of 1 to 17 words, quoted with every choice of replaced words up to one more than may differ."""
+    texts, items, expected = [], [], set()
+    for n in range(1, 18):
+        item = [f"i{n}w{k}" for k in range(n)]
+        items.append((n, " ".join(item)))
+        most = min(n, 15) // 5
+        for replaced in (c for m in range(most + 2) for c in combinations(range(min(n, 15)), m)):
+            if n > 15 and len(replaced) > most:
+                continue
+            if len(replaced) <= most:
+                expected.add((len(texts), n, n - len(replaced), 2))
+            texts.append(" ".join(["x", "y", *("new" if k in replaced else w for k, w in enumerate(item)), "z"]))
+        if most:
+            expected.add((len(texts), n, n - most, -most))
+            texts.append(" ".join(item[most:]))
+    found = find_leaks(frame(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(r) for r in found.select("doc_id", "item_id", "n_equal", "first_word").collect()} == expected
+
+
 def test_quality_is_learned_for_held_out_documents(spark):
     rng = random.Random(6)
     good = [" ".join(rng.choices(["Some", "plain", "words", "here,", "and", "there."], k=60 + i % 50)) for i in range(150)]
