@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import connected_components, saved, text_slices, without
+from .common import connected_components, if_small, saved, text_slices, without
 
 BITS = 64
 SEED = 42
@@ -111,7 +111,17 @@ def simhash_groups(
     )
 
 
-def drop_near_copies(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest key, with all its columns."""
-    groups = simhash_groups(docs, key, **options)
-    return without(docs, groups.where(F.col(key) != F.col("component_id")), key)
+def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """One document of each group of near-duplicates, the one with the smallest key, with all its columns.
+
+    Rows are told apart by key and text, so different texts under one key are
+    judged separately.  Of rows that repeat both, one stays; null keys come last.
+    """
+    row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(F.col(text).cast("string")).alias("text"))
+    marked = docs.withColumn("_row", row)
+    groups = saved(simhash_groups(marked.select("_row", text), "_row", text, **options))
+    first = F.col("_row").eqNullSafe(F.col("component_id"))
+    repeated = saved(groups.where(first).groupBy("_row").count().where("count > 1").select(F.col("_row").alias("_again")))
+    single = without(marked, groups.where(~first).select("_row").union(repeated), "_row")
+    again = marked.join(if_small(repeated, 500_000), F.col("_row").eqNullSafe(F.col("_again")), "left_semi")
+    return single.union(again.dropDuplicates(["_row"])).drop("_row")

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from meterflow.llm.archives import LoserTree, archive_pages
 from meterflow.llm.common import connected_components
 from meterflow.llm.decontamination import find_leaks, remove_leaks
@@ -108,6 +109,17 @@ def test_simhash_groups_equal_brute_force(spark):
     assert got == {i: (f"{p:016x}", c) for i, (p, c) in enumerate(zip(prints, want))}
 
 
+def test_one_of_repeated_rows_survives_near_copies_and_passages(spark):
+    rng = random.Random(12)
+    a, b, c, d = (" ".join(f"w{rng.randint(0, 9999)}" for _ in range(80)) for _ in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, c), (2, d), (3, d), (3, "other " + c[::-1]), (None, a)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars int")
+    kept = corpus_pipeline.near_copies(spark, docs, "")
+    cleaned = corpus_pipeline.repeated_passages(spark, kept, "")
+    expected = [(1, a), (None, b), (None, c), (2, d), (3, "other " + c[::-1])]
+    assert Counter((r.doc_id, r.text) for r in cleaned.collect()) == Counter(expected)
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(7, 7)], "a long, b long")
     assert {(r.node, r.component) for r in connected_components(edges).collect()} == {(i, 0) for i in range(41)}
