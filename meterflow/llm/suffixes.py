@@ -11,11 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import saved, text_slices
+from .common import if_small, saved, text_slices
 
 ANCHOR = 32
 BLOCK = 1 << 17
 GROUP_BYTES = 1 << 19
+#: Runs at one anchor that a single task may sort, about 1 MB of text.
+CROWD = 4096
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -268,7 +270,33 @@ def _reaches(texts: DataFrame, length: int) -> DataFrame:
     return dealt.mapInArrow(resolve, "anchor long, content long, low long, high long")
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
+def _crowded_reaches(texts: DataFrame, length: int) -> DataFrame:
+    """Like `_reaches`, for anchors with more different neighbours than one task can hold.
+
+    Each window becomes a short row with a 128-bit digest of its bytes.  Digests
+    are counted before the shuffle, so neither an anchor nor a window that very
+    many runs share gathers in one task.
+    """
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                counts = part.column("windows").to_numpy()
+                owner = np.repeat(np.arange(part.num_rows), counts)
+                step = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+                cuts = zip(part.column("bytes").to_pylist(), counts.tolist(), strict=True)
+                values = [hashlib.blake2b(t[k : k + length], digest_size=16).digest() for t, n in cuts for k in range(n)]
+                columns = [part.column("anchor").take(pa.array(owner)), part.column("content").take(pa.array(owner)), pa.array(step), pa.array(values, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "step", "digest"])
+
+    windows = texts.mapInArrow(digests, "anchor long, content long, step long, digest binary")
+    again = saved(windows.groupBy("digest").count().where("count > 1").select("digest"))
+    found = windows.join(if_small(again, 500_000), "digest")
+    return found.groupBy("anchor", "content").agg(F.min("step").alias("low"), F.max("step").alias("high"))
+
+
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, crowd: int = CROWD) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Returns all columns of ``docs`` with the remaining text in ``text``, and
@@ -283,7 +311,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     Windows are grouped into runs by an anchor that each contains.  Runs whose
     anchor stands alone hold nothing repeated, and runs with only equal copies
     are repeated whole.  The bytes of the others, one per distinct content, are
-    compared by sorting their suffixes.
+    compared by sorting their suffixes.  Anchors with more than ``crowd`` runs are
+    spread over all tasks instead, window by window.
     """
     names = docs.columns
     value = F.coalesce(F.col(text).cast("string"), F.lit(""))
@@ -293,12 +322,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         "copies": F.sum("times").over(same_anchor),
         "varied": F.min(F.struct("content", "lead")).over(same_anchor) != F.max(F.struct("content", "lead")).over(same_anchor),
     })
-    shared = saved(runs.where("copies > 1").drop("copies"))
+    shared = saved(runs.where("copies > 1").withColumn("crowded", F.col("copies") > crowd).drop("copies"))
     end = F.col("windows") * F.col("times") - 1
     whole = F.lit(0).cast("long").alias("low"), (F.col("windows") - 1).cast("long").alias("high")
-    distinct = shared.where("varied").groupBy("anchor", "content", "windows", "lead").agg(F.min(F.struct("doc", "start")).alias("home"), F.sum("times").alias("copies"))
-    homes = distinct.select("home.*", "anchor", "content", "windows", "lead")
-    reaches = _reaches(_run_texts(rows, homes, length), length)
+    distinct = shared.where("varied").groupBy("anchor", "content", "windows", "lead", "crowded").agg(F.min(F.struct("doc", "start")).alias("home"), F.sum("times").alias("copies"))
+    homes = distinct.select("home.*", "anchor", "content", "windows", "lead", "crowded")
+    reaches = _reaches(_run_texts(rows, homes.where("not crowded"), length), length)
+    if shared.where("varied and crowded").count():
+        reaches = reaches.union(_crowded_reaches(saved(_run_texts(rows, homes.where("crowded"), length)), length))
     copied = distinct.where("copies > 1").select("anchor", "content", *whole)
     reaches = reaches.union(copied).groupBy("anchor", "content").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     spans = shared.where("varied").join(reaches, ["anchor", "content"]).select(

@@ -15,6 +15,7 @@ import pytest
 import xxhash
 
 import corpus_pipeline
+from meterflow.llm import suffixes
 from meterflow.llm.archives import LoserTree, archive_pages
 from meterflow.llm.common import connected_components
 from meterflow.llm.decontamination import find_leaks, remove_leaks
@@ -54,11 +55,12 @@ def stitched(seed, words, glue=" "):
     return [*texts, *ODD, texts[3], texts[3]]
 
 
-def test_repeated_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("crowd", [2, suffixes.CROWD])
+def test_repeated_bytes_equal_brute_force(spark, crowd):
     texts = stitched(1, ["ab", "the", "cé", "d.", "E", "of"])
     data = [(t or "").encode() for t in texts]
     seen = Counter(t[i : i + 200] for t in data for i in range(len(t) - 199))
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(frame(spark, texts)).collect()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(frame(spark, texts), crowd=crowd).collect()}
     for doc, t in enumerate(data):
         gone = bytearray(len(t) + 1)
         for i in range(len(t) - 199):
@@ -69,6 +71,21 @@ def test_repeated_bytes_equal_brute_force(spark):
         assert got[doc] == (len(t), sum(gone), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_no_task_sorts_all_surroundings_of_a_common_footer(spark, monkeypatch):
+    rng = random.Random(13)
+    footer = "".join(rng.choices("abcdefgh ", k=150))
+    texts = ["".join(rng.choices("abcdefgh ", k=250)) + footer + "".join(rng.choices("abcdefgh ", k=250)) for _ in range(300)]
+    sorted_runs, reaches = [], suffixes._reaches
+
+    def counted(runs, length):
+        sorted_runs.append(max((r["count"] for r in runs.groupBy("anchor").count().collect()), default=0))
+        return reaches(runs, length)
+
+    monkeypatch.setattr(suffixes, "_reaches", counted)
+    assert remove_repeats(frame(spark, texts), crowd=50).where("n_removed > 0").count() == 0
+    assert max(sorted_runs) <= 50
+
+
 def test_later_passages_equal_brute_force(spark):
     texts = stitched(2, ["a", "the", "cé", "d.", "E", "of"], "\n ")
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in remove_later_passages(frame(spark, texts)).collect()}
