@@ -15,10 +15,12 @@ from .embeddings import link_embeddings
 from .licences import scan_licences
 from .packing import pack_documents
 from .passages import remove_later_passages
+from .phrases import mine_phrases
 from .quality import classify_quality
 from .sharding import assign_shards
 from .simhash import simhash_groups
 from .suffixes import remove_repeats
+from .wrappers import extract_text
 
 SHARDS = 16
 
@@ -84,3 +86,13 @@ def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents dealt to sixteen shards, with their places after one more is added."""
     return assign_shards(read_table(spark, data_dir, "documents"), "doc_id", SHARDS)
+
+
+def fixed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest fixed phrases of each language."""
+    return mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what its host adds around it."""
+    return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
