@@ -166,7 +166,9 @@ def count_phrases(docs: DataFrame, longest: int, least: int, group: int = GROUP)
         spread = pairs.join(F.broadcast(long_pairs), "phrase").select("lang", "phrase", F.lit(2).alias("words"), "a")
     prefix = F.expr("substring_index(suffix, ' ', prefix)")
     suffixes = _suffixes(docs, longest, bits, long_starts).repartition(max(1, -(-total // group)), "lang", prefix)
-    phrases = _tree_counts(suffixes.sortWithinPartitions("lang", "suffix"), longest, least)
+    # Any order that keeps equal first words together will do; most of these hashes differ, so few texts are compared.
+    start = F.xxhash64("lang", F.substring_index("suffix", " ", 2))
+    phrases = _tree_counts(suffixes.sortWithinPartitions(start, "lang", "suffix"), longest, least)
     return words, phrases.union(spread) if spread else phrases
 
 
