@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import capture_time, endpoint_host, endpoint_pair, mask_endpoint, prefix_mask
+from meterflow.sources.tables import saved
 
 
 def extract_endpoints(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -173,3 +174,56 @@ def flow_sessions(lines: DataFrame, idle: int = 1800) -> DataFrame:
     seconds = seconds.withColumns({"end_ts": F.col("start_ts"), "_day": F.to_date("start_ts")})
     daily = _merge_sessions(seconds, ["IN", "OUT", "_day"], idle)
     return _merge_sessions(daily.drop("_session"), ["IN", "OUT"], idle).drop("_session")
+
+
+def heavy_prefixes(flows: DataFrame, threshold: int = 1000, levels: int = 5) -> DataFrame:
+    """``level, src, dst, lines, total``: the most specific heavy prefixes.
+
+    From single pairs (level 0) up the address-prefix ladder, a group is reported
+    once its ``lines`` exceed ``threshold``, and what it reports no longer counts
+    above it.  The last level takes whatever is left.  ``total`` counts all lines.
+    """
+    groups = flows.where("src <> '-'").select(F.lit(0).alias("level"), "src", "dst", F.col("packets").alias("lines"), F.col("packets").alias("total"))
+    reported = None
+    for level in range(levels + 1):
+        if level:
+            left = F.when(F.col("lines") > threshold, 0).otherwise(F.col("lines"))
+            groups = groups.groupBy(prefix_mask("src", F.lit(level)).alias("src"), prefix_mask("dst", F.lit(level)).alias("dst")).agg(
+                F.sum(left).alias("lines"), F.sum("total").alias("total")
+            ).select(F.lit(level).alias("level"), "src", "dst", "lines", "total")
+        heavy = groups.where(F.col("lines") > threshold) if level < levels else groups
+        reported = heavy if reported is None else reported.union(heavy)
+    return reported
+
+
+def host_traffic(flows: DataFrame) -> DataFrame:
+    """``a, b, lines``: lines from host to host, ports and services left out."""
+    return flows.where("src <> '-'").groupBy(endpoint_host("src").alias("a"), endpoint_host("dst").alias("b")).agg(F.sum("packets").alias("lines"))
+
+
+def host_ranks(flows: DataFrame, damping: float = 0.85, error: float = 1e-6, steps: int = 6) -> DataFrame:
+    """``host, rank, sent, received``: how central each host is in the traffic.
+
+    The rank is the share of time that a walk along the traffic spends at a host,
+    when it starts anew at any host with probability ``1 - damping``, and always
+    after a host that sends nothing.  The latter only scales all ranks, so they
+    are found without it and scaled at the end.  A job takes ``steps`` steps, and
+    jobs follow until none changes a rank by more than ``error`` of itself.
+    """
+    traffic = saved(host_traffic(flows))
+    none = F.lit(0).cast("bigint")
+    sent = traffic.select(F.col("a").alias("host"), F.col("lines").alias("sent"), none.alias("received"))
+    received = traffic.select(F.col("b").alias("host"), none.alias("sent"), F.col("lines").alias("received"))
+    hosts = saved(sent.union(received).groupBy("host").agg(F.sum("sent").alias("sent"), F.sum("received").alias("received")))
+    totals = hosts.select(F.col("host").alias("a"), "sent")
+    shares = saved(traffic.join(totals, "a").select("a", F.col("b").alias("host"), (damping * F.col("lines") / F.col("sent")).alias("share")))
+    ranks = saved(hosts.select("host", F.lit(1.0).alias("rank")))
+    while True:
+        before = ranks.select("host", F.col("rank").alias("last"))
+        for _ in range(steps):
+            arrived = shares.join(ranks.select(F.col("host").alias("a"), "rank"), "a").groupBy("host").agg(F.sum(F.col("share") * F.col("rank")).alias("arrived"))
+            ranks = hosts.select("host").join(arrived, "host", "left").select("host", (1 + F.coalesce("arrived", F.lit(0.0))).alias("rank"))
+        ranks = saved(ranks)
+        moved, total = ranks.join(before, "host").agg(F.max(F.abs(F.col("rank") - F.col("last")) / F.col("rank")), F.sum("rank")).first()
+        if moved is None or moved <= error:
+            return hosts.join(ranks, "host").select("host", (F.col("rank") / F.lit(total)).alias("rank"), "sent", "received")

@@ -20,6 +20,8 @@ from meterflow.operators import trend as T
 from meterflow.operators import flows as FL
 from meterflow.operators import usage as U
 from meterflow.operators import occupancy as O
+from meterflow.operators import moves as MV
+from meterflow.operators import seasonal as SE
 
 
 # --- shared inputs ---------------------------------------------------------------
@@ -114,6 +116,16 @@ def flow_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.flow_sessions(read_table(spark, data_dir, "packet_log"))
 
 
+def heavy_prefixes(spark: SparkSession, data_dir: str, threshold: int = 1000) -> DataFrame:
+    """level, src, dst, lines, total: the most specific heavy address prefixes."""
+    return FL.heavy_prefixes(_flows(spark, data_dir), threshold)
+
+
+def host_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """host, rank, sent, received: how central each host is in the traffic."""
+    return FL.host_ranks(_flows(spark, data_dir))
+
+
 # --- reading feed ----------------------------------------------------------------
 
 
@@ -338,6 +350,16 @@ def trend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.trend_anomalies(_daily(spark, data_dir))
 
 
+def seasonal_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, date, usage, expected, is_anomaly: days unlike their weekday at that time of year."""
+    return SE.seasonal_anomalies(_daily(spark, data_dir))
+
+
+def usage_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """factor, value, effect, n_days: what weekday, temperature and season each change."""
+    return SE.usage_factors(_daily(spark, data_dir), read_table(spark, data_dir, "weather_daily"))
+
+
 def usage_quantiles_by_community_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """community_id, n_days, p50, p90, p99."""
     return U.usage_quantiles_by_community(_daily(spark, data_dir), _communities(spark, data_dir))
@@ -361,6 +383,21 @@ def community_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.community_flow(O.move_events(_daily(spark, data_dir)), _communities(spark, data_dir))
 
 
+def lasting_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, date, usage_before, usage_after, event: lasting changes of a home's usage level."""
+    return MV.lasting_moves(_daily(spark, data_dir))
+
+
+def community_lasting_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """community_id, month, moves_in, moves_out, net, n_registered, each move where the customer lived then."""
+    return MV.community_lasting_flow(lasting_moves(spark, data_dir), customer_history(spark, data_dir))
+
+
+def move_registration_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, date, event, registered_on, lag_days: lasting moves against contract starts and ends."""
+    return MV.move_registration_match(lasting_moves(spark, data_dir), customer_history(spark, data_dir))
+
+
 def vacancy_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """community_id, month, n_homes, n_vacant, rate."""
     return O.vacancy_rate(_daily(spark, data_dir), _communities(spark, data_dir))
@@ -449,6 +486,13 @@ def customer_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes(_canonical(spark, data_dir))
 
 
+def typical_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, typical_id, distance: the typical customer that each meter resembles most."""
+    from meterflow.operators.typical import typical_customers as typical
+
+    return typical(_canonical(spark, data_dir))
+
+
 # --- regression and forecasts ----------------------------------------------------
 
 
@@ -499,6 +543,13 @@ def forecast_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts
 
 
+def load_shift_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, date, slot, usage, price, planned: each home's cheapest next day under the tariff."""
+    from meterflow.operators.tariff import load_shift_plan as plan
+
+    return plan(forecast_usage(spark, data_dir), meter_load_profile(spark, data_dir))
+
+
 def usage_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """id, forecast, mean_usage, top_band, advice."""
     from meterflow.operators.regression import forecast_next_day, usage_advice as advise
