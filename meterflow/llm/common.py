@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.tables import work_dir
+from ..sources.tables import saved, use_scratch
 
 SLICE_BYTES = 2 << 20
 
@@ -34,32 +33,6 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterat
             yield part, [t or b"" for t in part.column(text).cast(pa.binary()).to_pylist()]
 
 
-def use_scratch(spark: SparkSession) -> None:
-    """Give the session a checkpoint folder if neither it nor the cluster names one.
-
-    Only a local session falls back to a temporary folder; a cluster must name
-    a folder that all its machines share.
-    """
-    context = spark.sparkContext
-    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        folder = tempfile.mkdtemp(prefix="checkpoints-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", folder)
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a table in the shared checkpoint folder, which cuts its lineage."""
-    use_scratch(df.sparkSession)
-    folder = work_dir(df.sparkSession, "saved")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def if_small(df: DataFrame, rows: int) -> DataFrame:
     """Mark a saved table for broadcast if it has at most ``rows`` rows; a larger one is joined by a shuffle."""
     return F.broadcast(df) if df.count() <= rows else df
