@@ -238,7 +238,10 @@ def _run_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 
 
 def _reaches(texts: DataFrame, length: int) -> DataFrame:
-    """For each run with different neighbours at its anchor, the repeated windows' first and last place."""
+    """For each run with different neighbours in its group, the repeated windows' first and last place.
+
+    ``first`` counts the windows of the whole run before those given.
+    """
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, enough = [], GROUP_BYTES
@@ -249,9 +252,9 @@ def _reaches(texts: DataFrame, length: int) -> DataFrame:
                 if sum(b.nbytes for b in held) < enough:
                     continue
                 table = pa.Table.from_batches(held).combine_chunks()
-                anchors = table.column("anchor").to_numpy()
-                # The last anchor may go on in the next slice.
-                full = int(np.searchsorted(anchors, anchors[-1]))
+                groups = table.column("group").to_numpy()
+                # The last group may go on in the next slice.
+                full = int(np.searchsorted(groups, groups[-1]))
                 held = table.slice(full).to_batches()
                 enough = GROUP_BYTES if full else 2 * enough
                 if full:
@@ -260,40 +263,58 @@ def _reaches(texts: DataFrame, length: int) -> DataFrame:
             yield solved(pa.Table.from_batches(held))
 
     def solved(table: pa.Table) -> pa.RecordBatch:
-        values = {c: table.column(c).to_numpy() for c in ("windows", "anchor", "lead", "content")}
-        low, high = repeated_reach(table.column("bytes").to_pylist(), values["windows"], values["anchor"].view(np.uint64), values["lead"], length)
+        values = {c: table.column(c).to_numpy() for c in ("windows", "anchor", "lead", "content", "group", "first")}
+        low, high = repeated_reach(table.column("bytes").to_pylist(), values["windows"], values["group"].view(np.uint64), values["lead"], length)
         kept = low >= 0
-        columns = [values["anchor"][kept], values["content"][kept], low[kept], high[kept]]
+        columns = [values["anchor"][kept], values["content"][kept], (low + values["first"])[kept], (high + values["first"])[kept]]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "content", "low", "high"])
 
-    dealt = texts.repartition("anchor").sortWithinPartitions("anchor")
+    dealt = texts.repartition("group").sortWithinPartitions("group")
     return dealt.mapInArrow(resolve, "anchor long, content long, low long, high long")
 
 
-def _crowded_reaches(texts: DataFrame, length: int) -> DataFrame:
-    """Like `_reaches`, for anchors with more different neighbours than one task can hold.
+def _cut_runs(texts: DataFrame, width: int, length: int) -> DataFrame:
+    """Cut runs where the distance from a window to its anchor passes a multiple of ``width``.
 
-    Each window becomes a short row with a 128-bit digest of its bytes.  Digests
-    are counted before the shuffle, so neither an anchor nor a window that very
-    many runs share gathers in one task.
+    All windows of a part share ``length - width`` bytes and more around the
+    anchor.  Equal windows stand at equal distances, so they meet in the same
+    ``group`` of parts that share these bytes.
     """
+    parts = texts.withColumn("part", F.explode(F.expr(f"sequence((lead - windows + 1) div {width}, lead div {width})"))).withColumns({
+        "far": F.least("lead", (F.col("part") + 1) * width - 1), "near": F.greatest(F.col("lead") - F.col("windows") + 1, F.col("part") * width),
+    })
+    skipped, windows = F.col("lead") - F.col("far"), F.col("far") - F.col("near") + 1
+    parts = parts.select(
+        "anchor", "content", "part", (F.col("first") + skipped).cast("int").alias("first"), windows.cast("int").alias("windows"), F.col("far").cast("int").alias("lead"),
+        F.substring("bytes", (skipped + 1).cast("int"), (windows - 1 + length).cast("int")).alias("bytes"),
+    )
+    furthest = F.least((F.col("part") + 1) * width - 1, F.lit(length - min(ANCHOR, length)))
+    common = F.substring("bytes", (F.col("lead") - F.col("part") * width + 1).cast("int"), (length - furthest + F.col("part") * width).cast("int"))
+    return parts.withColumn("group", F.xxhash64("anchor", "part", common)).drop("part")
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                counts = part.column("windows").to_numpy()
-                owner = np.repeat(np.arange(part.num_rows), counts)
-                step = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-                cuts = zip(part.column("bytes").to_pylist(), counts.tolist(), strict=True)
-                values = [hashlib.blake2b(t[k : k + length], digest_size=16).digest() for t, n in cuts for k in range(n)]
-                columns = [part.column("anchor").take(pa.array(owner)), part.column("content").take(pa.array(owner)), pa.array(step), pa.array(values, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "step", "digest"])
-
-    windows = texts.mapInArrow(digests, "anchor long, content long, step long, digest binary")
-    again = saved(windows.groupBy("digest").count().where("count > 1").select("digest"))
-    found = windows.join(if_small(again, 500_000), "digest")
-    return found.groupBy("anchor", "content").agg(F.min("step").alias("low"), F.max("step").alias("high"))
+
+def _crowded_reaches(texts: DataFrame, length: int, crowd: int) -> DataFrame:
+    """Like `_reaches`, for anchors with more different neighbours than one task can hold.
+
+    The runs are cut into parts whose windows share more bytes than the anchor.
+    A part without a partner holds nothing repeated, equal parts are repeated
+    whole, and small groups are sorted.  What is still crowded is cut again; in
+    the end a part is a single window and equals all others of its group.
+    """
+    found, width = None, 64
+    while True:
+        parts = saved(_cut_runs(texts, width, length))
+        kind = F.struct("lead", "bytes")
+        groups = parts.groupBy("group").agg(F.count("*").alias("n"), (F.min(kind) == F.max(kind)).alias("equal")).where("n > 1")
+        parts = saved(parts.join(if_small(saved(groups), 500_000), "group"))
+        whole = parts.where("equal").select("anchor", "content", F.col("first").cast("long").alias("low"), (F.col("first") + F.col("windows") - 1).cast("long").alias("high"))
+        crowded = (F.col("n") > crowd) & F.lit(width > 1)
+        reaches = whole.union(_reaches(parts.where(~F.col("equal") & ~crowded), length))
+        found = reaches if found is None else found.union(reaches)
+        texts = parts.where(~F.col("equal") & crowded).drop("n", "equal", "group")
+        if texts.isEmpty():
+            return found
+        width //= 2
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, crowd: int = CROWD) -> DataFrame:
@@ -311,8 +332,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     Windows are grouped into runs by an anchor that each contains.  Runs whose
     anchor stands alone hold nothing repeated, and runs with only equal copies
     are repeated whole.  The bytes of the others, one per distinct content, are
-    compared by sorting their suffixes.  Anchors with more than ``crowd`` runs are
-    spread over all tasks instead, window by window.
+    compared by sorting their suffixes.  An anchor with more than ``crowd`` runs is
+    first divided by the bytes around it, so that no task sorts more.
     """
     names = docs.columns
     value = F.coalesce(F.col(text).cast("string"), F.lit(""))
@@ -327,9 +348,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     whole = F.lit(0).cast("long").alias("low"), (F.col("windows") - 1).cast("long").alias("high")
     distinct = shared.where("varied").groupBy("anchor", "content", "windows", "lead", "crowded").agg(F.min(F.struct("doc", "start")).alias("home"), F.sum("times").alias("copies"))
     homes = distinct.select("home.*", "anchor", "content", "windows", "lead", "crowded")
-    reaches = _reaches(_run_texts(rows, homes.where("not crowded"), length), length)
-    if shared.where("varied and crowded").count():
-        reaches = reaches.union(_crowded_reaches(saved(_run_texts(rows, homes.where("crowded"), length)), length))
+    texts = _run_texts(rows, homes.where("not crowded"), length).withColumns({"group": F.col("anchor"), "first": F.lit(0)})
+    reaches = _reaches(texts, length)
+    if not shared.where("varied and crowded").isEmpty():
+        texts = _run_texts(rows, homes.where("crowded"), length).withColumn("first", F.lit(0))
+        reaches = reaches.union(_crowded_reaches(texts, length, crowd))
     copied = distinct.where("copies > 1").select("anchor", "content", *whole)
     reaches = reaches.union(copied).groupBy("anchor", "content").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     spans = shared.where("varied").join(reaches, ["anchor", "content"]).select(

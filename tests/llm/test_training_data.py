@@ -78,7 +78,7 @@ def test_no_task_sorts_all_surroundings_of_a_common_footer(spark, monkeypatch):
     sorted_runs, reaches = [], suffixes._reaches
 
     def counted(runs, length):
-        sorted_runs.append(max((r["count"] for r in runs.groupBy("anchor").count().collect()), default=0))
+        sorted_runs.append(max((r["count"] for r in runs.groupBy("group").count().collect()), default=0))
         return reaches(runs, length)
 
     monkeypatch.setattr(suffixes, "_reaches", counted)
