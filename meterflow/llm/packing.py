@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -16,6 +17,8 @@ from .common import text_slices
 
 #: Splits text before the byte pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that the pattern would try again from every place.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 END_OF_TEXT = "<|endoftext|>"
 END_ID = 1
 
@@ -28,6 +31,22 @@ def load_encoding(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
 
 
+def encode_text(encoding, text: str) -> np.ndarray:
+    """Token ids of a whole text.
+
+    A long stretch of white space is one piece for the byte pairs, without its last
+    character if a word follows, so it is encoded apart with the same ids.
+    """
+    ids, at = [], 0
+    for gap in LONG_GAP.finditer(text):
+        end = gap.end()
+        if end < len(text) and not text.startswith(END_OF_TEXT, end):
+            end -= 1
+        ids += [encoding.encode_to_numpy(text[at : gap.start()], allowed_special="all"), encoding._encode_single_piece(text[gap.start() : end])]
+        at = end
+    return np.concatenate([*ids, encoding.encode_to_numpy(text[at:], allowed_special="all")])
+
+
 class FirstFit:
     """First-fit placement over bins of one capacity, by a tournament tree of free space.
 
@@ -80,7 +99,7 @@ def token_pieces(
         for part, texts in text_slices(batches, "_text"):
             owners, starts, sizes, sums, totals, pieces = [], [], [], [], [], []
             for row, text_bytes in enumerate(texts):
-                ids = np.append(encoding.encode_to_numpy(text_bytes.decode(), allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(encode_text(encoding, text_bytes.decode()), END_ID).astype("<u4")
                 for start in range(0, len(ids), length):
                     piece = ids[start : start + length]
                     owners.append(row)

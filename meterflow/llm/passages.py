@@ -18,6 +18,8 @@ from .suffixes import PrefixHashes, mixed
 #: distance of two equal passages, some place among 13 is covered in both.
 PERIOD, COVER = 13, (0, 1, 3, 9)
 CUT = 16
+#: Sums over longer words may cancel out for certain repeating letters.
+SUMMED = 32
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -26,7 +28,10 @@ def word_hashes(text: bytes) -> np.ndarray:
     inside = np.concatenate(([False], (data != 32) & ((data < 9) | (data > 13)), [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edges[::2], edges[1::2]
-    return mixed(PrefixHashes(data).of(start, end - start)) ^ (end - start).astype(np.uint64)
+    hashes = mixed(PrefixHashes(data).of(start, end - start)) ^ (end - start).astype(np.uint64)
+    for i in np.flatnonzero(end - start > SUMMED).tolist():
+        hashes[i] = int.from_bytes(hashlib.blake2b(text[start[i] : end[i]], digest_size=8).digest())
+    return hashes
 
 
 def cover_anchors(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

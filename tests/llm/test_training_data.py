@@ -283,3 +283,25 @@ def test_quality_is_learned_for_held_out_documents(spark):
 )
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(frame(spark, ["x"]).where("doc_id < 0")).count() == 0
+
+
+def test_long_runs_of_one_character_are_packed(spark):
+    from tokenizers import Tokenizer
+
+    encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode
+    texts = [" " * 1_000_000 + "x", "\n" * 30_000 + "y", "z" * 1_000_000, "a" + "\t" * 5_000, " " * 2_000 + "\n b" + " " * 1_500 + "."]
+    got = {}
+    for r in pack_documents(frame(spark, texts), rank_file(), with_ids=True).collect():
+        got.setdefault(r.doc_id, {})[r.start] = r.ids
+    for doc, text in enumerate(texts):
+        ids = [i for start in sorted(got[doc]) for i in got[doc][start]]
+        assert ids == [*encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_repeating_letters_do_not_make_words_equal(spark):
+    """Sums of letters modulo a power of two are equal for these two words, whatever the base."""
+    a = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    b = a.translate(str.maketrans("ab", "ba"))
+    rest = " ".join(f"w{i}" for i in range(19))
+    removed = [r.n_removed for r in remove_later_passages(frame(spark, [f"{a} {rest}", f"{b} {rest}", f"{b} {rest}"])).orderBy("doc_id").collect()]
+    assert removed == [0, 0, 20]
