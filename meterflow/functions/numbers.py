@@ -15,20 +15,35 @@ VALUE_TYPE = DecimalType(28, 10)
 SUM_TYPE = DecimalType(38, 10)
 
 
+# A finite decimal number as exports write it.
+NUMBER_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_decimal(col) -> Column:
-    """Text to VALUE_TYPE; NULL for null, empty, 'NaN', infinities or junk."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.trim(c).try_cast(VALUE_TYPE)
+    """Text to VALUE_TYPE; NULL for null, empty, 'NaN', infinities or junk.
+
+    A number too large for the type is valid data, so it raises an error instead.
+    """
+    text = F.trim(F.col(col) if isinstance(col, str) else col)
+    too_large = F.raise_error(F.concat(F.lit(f"number does not fit {VALUE_TYPE.simpleString()}: "), text)).cast(VALUE_TYPE)
+    return F.coalesce(text.try_cast(VALUE_TYPE), F.when(text.rlike(NUMBER_PATTERN), too_large))
 
 
 def parse_decimal_array(cols) -> Column:
     """Array of ``VALUE_TYPE`` values parsed from text columns, in order.
 
     Built as one SQL expression, so a wide export costs a single call to the
-    JVM instead of several per cell.
+    JVM instead of several per cell.  Numbers too large for the type raise an error.
     """
-    cells = ", ".join(f"try_cast(trim(`{c}`) AS {VALUE_TYPE.simpleString()})" for c in cols)
-    return F.expr(f"array({cells})")
+    kind = VALUE_TYPE.simpleString()
+    cells = [f"try_cast(trim(`{c}`) AS {kind})" for c in cols]
+    texts = ", ".join(f"trim(`{c}`)" for c in cols)
+    # Only a row with an invalid cell is looked at again.
+    large = f"exists(array({texts}), _text -> _text RLIKE '{NUMBER_PATTERN}' AND try_cast(_text AS {kind}) IS NULL)"
+    return F.expr(
+        f"transform(array(array({', '.join(cells)})), _cells -> if(exists(_cells, v -> v IS NULL) AND {large}, "
+        f"cast(raise_error('number does not fit {kind}') AS array<{kind}>), _cells))[0]"
+    )
 
 
 def parse_double_array(cols) -> Column:

@@ -67,7 +67,7 @@ def kmeans_fit(
     features_col: str = "features",
     k: int = 3,
     seed: int = 42,
-    max_iter: int = 200,
+    max_iter: int = 1_000_000,
     order: Callable[[Sequence[float]], tuple] = order_by_sum,
 ) -> Clustering:
     """Euclidean K-means on unscaled ``array<double>`` features.
@@ -78,6 +78,8 @@ def kmeans_fit(
     vec = df.select(array_to_vector(F.col(features_col)).alias("_vec"))
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_vec", predictionCol="_raw")
     model = km.fit(vec)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"centres still move after {max_iter} iterations")
     raw_centers = [list(map(float, c)) for c in model.clusterCenters()]
     raw_sizes = list(model.summary.clusterSizes)
     used = [i for i in range(len(raw_centers)) if raw_sizes[i] > 0]

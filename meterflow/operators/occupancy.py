@@ -256,7 +256,7 @@ def registration_check(assessment: DataFrame, history: DataFrame) -> DataFrame:
     end = F.add_months("month", 1)
     known = assessment.where("status <> 'unknown'").select("id", "month", "status")
     periods = history.withColumnRenamed("user_id", "id")
-    overlap = F.datediff(F.least(F.coalesce("valid_to", end), end), F.greatest("valid_from", "month"))
+    overlap = F.when(F.col("valid_from").isNotNull(), F.datediff(F.least(F.coalesce("valid_to", end), end), F.greatest("valid_from", "month")))
     days = known.join(periods, "id", "left").groupBy("id", "month", "status").agg(
         F.sum(F.greatest(F.coalesce(overlap, F.lit(0)), F.lit(0))).cast("int").alias("registered_days")
     )

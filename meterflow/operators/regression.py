@@ -12,12 +12,15 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from meterflow.functions import clean_text, days_since_epoch, iso_weekday, parse_decimal
 from meterflow.operators.usage import daily_temperature
+from meterflow.sources.tables import use_scratch, work_dir
 
 MAX_ITER = 10
 MAX_DEPTH = 5
@@ -58,6 +61,31 @@ def parse_libsvm_lines(lines: DataFrame, col: str = "line", num_features: int |
     return parsed.select("line", "label", dense.alias("features"))
 
 
+def sparse_points(lines: DataFrame, col: str = "line", num_features: int | None = None) -> DataFrame:
+    """LIBSVM text lines to ``line, label, features`` with a sparse vector of each line's own entries.
+
+    Like :func:`parse_libsvm_lines`, but a line costs its entries, however many
+    features there are.  The table is written once: a vector column has the
+    layout of a struct, which becomes a vector when it is read back.
+    """
+    points, malformed = labelled_points(lines, col)
+    bad = malformed.first()
+    if bad:
+        raise ValueError(f"{bad.reason}: {bad.line}")
+    if num_features is None:
+        num_features = points.select(F.max(F.try_element_at("indices", F.lit(-1)))).first()[0] or 0
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"), F.lit(int(num_features)).alias("size"),
+        F.transform("indices", lambda i: (i - 1).cast("int")).alias("indices"), F.col("values"),
+    )
+    line = F.concat_ws(" ", F.col("label").cast("string"), F.zip_with("indices", "values", lambda i, v: F.concat(i.cast("string"), F.lit(":"), v.cast("string"))))
+    use_scratch(lines.sparkSession)
+    folder = work_dir(lines.sparkSession, "points")
+    points.select(line.alias("line"), "label", vector.alias("features")).write.parquet(folder)
+    schema = StructType([StructField("line", StringType()), StructField("label", DoubleType()), StructField("features", VectorUDT())])
+    return lines.sparkSession.read.schema(schema).parquet(folder)
+
+
 _NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -162,8 +190,6 @@ def index_features(df: DataFrame, max_categories: int = MAX_CATEGORIES, features
 
 
 def _as_vector(df: DataFrame, features_col: str) -> DataFrame:
-    from pyspark.ml.linalg import VectorUDT
-
     if isinstance(df.schema[features_col].dataType, VectorUDT):
         return df.withColumn("_vec", F.col(features_col))
     return df.withColumn("_vec", array_to_vector(features_col))

@@ -8,8 +8,12 @@ community by passing partition columns.
 
 from __future__ import annotations
 
+from decimal import Decimal
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from meterflow.functions import parse_day, parse_decimal
 
@@ -74,9 +78,13 @@ def delta_flag(deltas: DataFrame, factor: float = 0.2, by: tuple[str, ...] = (),
     """
     w = Window.partitionBy(*by).orderBy(date_col) if by else Window.orderBy(date_col)
     prev = F.coalesce(F.lag("delta").over(w), F.col("delta"))
-    return deltas.withColumn(
-        "flag", F.when(F.lit(factor).cast(deltas.schema["delta"].dataType) * F.col("delta") > prev, "x").otherwise("o")
-    )
+    jump = F.lit(factor) * F.col("delta") > prev
+    if isinstance(deltas.schema["delta"].dataType, DecimalType):
+        # Whole factors on both sides: a product with a fraction would be rounded.
+        up, down = Fraction(str(factor)).as_integer_ratio()
+        exact = lambda c, times: c.cast("decimal(33,10)") * F.lit(Decimal(times)).cast("decimal(4,0)")
+        jump = exact(F.col("delta"), up) > exact(prev, down)
+    return deltas.withColumn("flag", F.when(jump, "x").otherwise("o"))
 
 
 def consumption_trend(readings: DataFrame, factor: float = 0.2) -> DataFrame:

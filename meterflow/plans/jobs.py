@@ -99,7 +99,7 @@ def train_regressor_job(spark: SparkSession, input_path: str, output_path: str |
     features``), RMSE and count (JSON at ``output + "_rmse"``) and the tree
     nodes (JSON at ``output + "_nodes"``; the model itself at
     ``output + "_model"``)."""
-    points = G.parse_libsvm_lines(scan_text(spark, input_path), col="value")
+    points = G.sparse_points(scan_text(spark, input_path), col="value")
     run = G.train_regressor(points, seed=seed)
     if output_path:
         base = output_path.rstrip("/")

@@ -513,18 +513,18 @@ def regression_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """prediction, label of the 30% hold-out of the labelled points."""
-    from meterflow.operators.regression import parse_libsvm_lines, train_regressor as fit
+    from meterflow.operators.regression import sparse_points, train_regressor as fit
 
-    points = parse_libsvm_lines(read_table(spark, data_dir, "train_points"))
+    points = sparse_points(read_table(spark, data_dir, "train_points"))
     return fit(points).scored.select("prediction", "label")
 
 
 def regression_tree_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """tree, weight, node, is_leaf, prediction, feature, threshold, categories,
     left, right, gain of the trained boosted trees."""
-    from meterflow.operators.regression import parse_libsvm_lines, train_regressor as fit, tree_nodes
+    from meterflow.operators.regression import sparse_points, train_regressor as fit, tree_nodes
 
-    run = fit(parse_libsvm_lines(read_table(spark, data_dir, "train_points")))
+    run = fit(sparse_points(read_table(spark, data_dir, "train_points")))
     return tree_nodes(spark, run.model)
 
 

@@ -1,6 +1,6 @@
 """Readers and writers: the only modules that touch paths."""
 
-from meterflow.sources.tables import read_table, work_dir
+from meterflow.sources.tables import read_table, saved, use_scratch, work_dir
 from meterflow.sources.files import (
     scan_text,
     scan_csv_header,
@@ -13,6 +13,8 @@ from meterflow.sources.sinks import publish_partitions, sink_csv, sink_json, sin
 __all__ = [
     "read_table",
     "work_dir",
+    "saved",
+    "use_scratch",
     "scan_text",
     "scan_csv_header",
     "scan_csv_positional",

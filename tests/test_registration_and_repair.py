@@ -134,3 +134,40 @@ def test_cube_adds_up_in_every_subset(spark):
     spring = cube.where("season = 'spring' and band = 'night' and temp_band = '-5' and user_type = 'unknown'").select(*figures)
     assert tuple(spring.first()) == (48.0, 1, 1, 48.0)
     assert U.usage_cube(curves.limit(0), types, weather).count() == 0
+
+
+def test_homes_without_any_registration_have_no_registered_day(spark):
+    may = D(2024, 5, 1)
+    assessment = spark.createDataFrame([("used", may, "occupied"), ("empty", may, "vacant"), ("odd", may, "unknown")], "id string, month date, status string")
+    history = spark.createDataFrame([("other", D(2020, 1, 1), None, "x")], "user_id string, valid_from date, valid_to date, community_id string")
+    assert rows(O.registration_check(assessment, history)) == [("empty", may, "vacant", 0, "none"), ("used", may, "occupied", 0, "unregistered_use")]
+
+
+def test_small_jumps_are_compared_exactly(spark):
+    from meterflow.operators.trend import meter_daily_delta
+
+    daily = usage(spark, [("a", D(2024, 5, 1), "1"), ("a", D(2024, 5, 2), "1.0000001"), ("a", D(2024, 5, 3), "1.0000011"), ("a", D(2024, 5, 4), "1.0000061")])
+    assert [r[-1] for r in rows(meter_daily_delta(daily).select("date", "flag"))] == ["o", "x", "o"]
+
+
+def test_numbers_too_large_for_their_type_are_reported(spark):
+    from pyspark.errors import PySparkException
+
+    from meterflow.functions import parse_decimal, parse_decimal_array
+
+    cells = spark.createDataFrame([("1e3", " 7 "), ("-", "NaN"), (None, "")], "a string, b string")
+    assert rows(cells.select(parse_decimal("a"))) == [(Decimal("1000.0000000000"),), (None,), (None,)]
+    assert rows(cells.select(parse_decimal_array(["a", "b"]).alias("v")))[-1] == ([None, None],)
+    large = spark.createDataFrame([("99999999999999999999", "1")], "a string, b string")
+    for column in (parse_decimal("a"), parse_decimal_array(["b", "a"])):
+        with pytest.raises(PySparkException, match="does not fit"):
+            large.select(column).collect()
+
+
+def test_sparse_lines_cost_their_entries(spark):
+    lines = spark.createDataFrame([("1 3:2.5 1000000:1 ",), ("# note",), ("2.5",)], "line string")
+    points = {r.label: r.features for r in G.sparse_points(lines).collect()}
+    assert points[1.0].size == points[2.5].size == 1_000_000
+    assert dict(zip(points[1.0].indices.tolist(), points[1.0].values.tolist())) == {2: 2.5, 999999: 1.0} and len(points[2.5].indices) == 0
+    with pytest.raises(ValueError, match="bad_label"):
+        G.sparse_points(spark.createDataFrame([("x 1:2",)], "line string"))
