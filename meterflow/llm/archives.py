@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import saved
+from .common import if_small, saved
 
 END = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -45,7 +45,7 @@ def write_archives(
     key: str = "page_id",
     url: str = "url",
     html: str = "html",
-    captured_at: str = "1970-01-01T00:00:00Z",
+    captured_at: str | None = None,
     least_bytes: int = 0,
 ) -> None:
     """Write one WARC 1.1 record per page into gzip files in ``folder``.
@@ -55,22 +55,26 @@ def write_archives(
     to it.  Decompressed, each file is a plain sequence of WARC records; Spark's
     writer commits a file only when its task has succeeded.  Null payloads are
     empty; line breaks in a URL are dropped and a null URL is left empty.
+    ``captured_at`` names a timestamp column; a page without a time is dated 1970.
     """
+    time = F.col(captured_at).cast("timestamp") if captured_at else F.lit(None).cast("timestamp")
+    time = F.date_format(F.to_utc_timestamp(F.coalesce(time, F.timestamp_seconds(F.lit(0))), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     payload = F.coalesce(F.col(html).cast("string"), F.lit(""))
     rows = pages.select(
         F.col(key).cast("long").alias("id"),
         F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\r\n]", "").alias("url"),
-        payload.alias("payload"), F.octet_length(payload).alias("size"), base32_sha1(payload.cast("binary")).alias("digest"),
+        time.alias("time"), payload.alias("payload"), F.octet_length(payload).alias("size"), base32_sha1(payload.cast("binary")).alias("digest"),
     )
-    shared = rows.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("id").alias("first"))
-    rows = rows.join(shared, "digest", "left")
+    shared = saved(rows.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("id").alias("first")))
+    # A small table leaves the pages where they are; with a stored one Spark can also split a payload that very many share.
+    rows = rows.join(if_small(shared, 500_000), "digest", "left")
     again = (F.col("size") >= least_bytes) & (F.col("first") != F.col("id"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "), "size", F.lit(END))
     block = F.concat(http, F.when(again, "").otherwise(F.col("payload")))
     referral = F.concat(F.lit(f"WARC-Profile: {PROFILE}\r\nWARC-Refers-To: <{RECORD}"), "first", F.lit(">\r\n"))
     record = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(again, "revisit").otherwise("response"),
-        F.lit(f"\r\nWARC-Record-ID: <{RECORD}"), "id", F.lit(f">\r\nWARC-Date: {captured_at}\r\nWARC-Target-URI: "), "url",
+        F.lit(f"\r\nWARC-Record-ID: <{RECORD}"), "id", F.lit(">\r\nWARC-Date: "), "time", F.lit("\r\nWARC-Target-URI: "), "url",
         F.lit("\r\nWARC-Payload-Digest: sha1:"), "digest", F.lit("\r\n"), F.when(again, referral).otherwise(""),
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(block), F.lit(END), block,
     )
@@ -101,7 +105,7 @@ def parse_records(chunks: Iterator[str]) -> Iterator[tuple[dict[str, str], bytes
             if headers is None:
                 data = b"".join(held)
                 stop = data.find(end)
-                if stop < 0:
+                if stop < 0 or data == end:
                     held, size = [data], len(data)
                     break
                 first, *fields = data[:stop].decode().split("\r\n")
@@ -119,7 +123,8 @@ def parse_records(chunks: Iterator[str]) -> Iterator[tuple[dict[str, str], bytes
             size = len(held[0])
             if not size:
                 break
-    if headers is not None or size:
+    # The last piece has no empty line after it if its payload ended in a line break.
+    if headers is not None or size and b"".join(held) != end:
         raise ValueError("an archive ends inside a record")
 
 

@@ -13,25 +13,54 @@ from .common import text_slices
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Label and wording of each notice.  ``[ ... ]`` may be left out, and may nest;
-#: ``<n>`` stands for up to n words of any kind, such as a name or a year.
+#: Label and wordings of each notice or licence.  ``[ ... ]`` may be left out, and
+#: may nest; ``<n>`` stands for up to n words of any kind, such as a name or a year.
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license [, ] version 2.0 [ (the license) ]",
-    "gpl-2.0": "licensed under the [ terms of the ] gnu general public license [ as published by the free software foundation ] [ , ] [ either ] version 2",
-    "gpl-3.0": "licensed under the [ terms of the ] gnu general public license [ as published by the free software foundation ] [ , ] [ either ] version 3",
-    "cc-by-4.0": "licensed under [ a ] [ creative commons attribution ] cc by 4.0",
-    "cc-by-nc-4.0": "licensed under [ a ] [ creative commons attribution noncommercial ] cc by nc 4.0",
-    "cc-by-sa-4.0": "licensed under [ a ] [ creative commons attribution sharealike ] cc by sa 4.0",
-    "mit": (
-        "permission is hereby granted free of charge to any person obtaining a copy of this software "
-        "and associated documentation files [ (the software) ] to deal in the software without restriction "
-        "including without limitation the rights to use copy modify merge publish distribute sublicense "
-        "and or sell copies of the software"
+    "gpl-2.0": (
+        "licensed under the [ terms of the ] gnu general public license [ as published by the free software foundation ] [ , ] [ either ] version 2",
+        "redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation [ either ] version 2",
     ),
-    "bsd": (
-        "redistribution and use in source and binary forms with or without modification are permitted "
-        "provided that the following conditions are met"
+    "gpl-3.0": (
+        "licensed under the [ terms of the ] gnu general public license [ as published by the free software foundation ] [ , ] [ either ] version 3",
+        "redistribute it and/or modify it under the terms of the gnu general public license as published by the free software foundation [ either ] version 3",
     ),
+    "cc-by-4.0": (
+        "licensed under [ a ] [ creative commons attribution ] cc by 4.0",
+        "licensed under [ a ] [ the ] creative commons attribution 4.0 international [ public ] license",
+    ),
+    "cc-by-nc-4.0": (
+        "licensed under [ a ] [ creative commons attribution noncommercial ] cc by nc 4.0",
+        "licensed under [ a ] [ the ] creative commons attribution-noncommercial 4.0 international [ public ] license",
+    ),
+    "cc-by-sa-4.0": (
+        "licensed under [ a ] [ creative commons attribution sharealike ] cc by sa 4.0",
+        "licensed under [ a ] [ the ] creative commons attribution-sharealike 4.0 international [ public ] license",
+    ),
+    "mit": """
+        permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+        files [ (the "software") ], to deal in the software without restriction, including without limitation the rights to use, copy,
+        modify, merge, publish, distribute, sublicense, and/or sell copies of the software, and to permit persons to whom the software
+        is furnished to do so, subject to the following conditions: the above copyright notice and this permission notice
+        [ (including the next paragraph) ] shall be included in all copies or substantial portions of the software. the software is
+        provided "as is", without warranty of any kind, express or implied, including but not limited to the warranties of
+        merchantability, fitness for a particular purpose and noninfringement. in no event shall the <12> be liable for any claim,
+        damages or other liability, whether in an action of contract, tort or otherwise, arising from, out of or in connection with
+        the software or the use or other dealings in the software
+    """,
+    "bsd": """
+        redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met: [ 1 ] redistributions of source code must retain the above copyright notice, this list of conditions and
+        the following disclaimer. [ 2 ] redistributions in binary form must reproduce the above copyright notice, this list of
+        conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+        [ [ 3 ] neither the name of <12> nor the names of its contributors may be used to endorse or promote products derived from this
+        software without specific prior written permission. ] this software is provided by <12> "as is" and any express or implied
+        warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are
+        disclaimed. in no event shall <12> be liable for any direct, indirect, incidental, special, exemplary, or consequential
+        damages (including, but not limited to, procurement of substitute goods or services; loss of use, data, or profits; or business
+        interruption) however caused and on any theory of liability, whether in contract, strict liability, or tort (including
+        negligence or otherwise) arising in any way out of the use of this software, even if advised of the possibility of such damage
+    """,
     "copyright-notice": "copyright [ (c) ] <8> all rights reserved",
 }
 
@@ -114,12 +143,21 @@ def _places(text: bytes, phrase: bytes) -> Iterator[int]:
         at = text.find(phrase, at + 1)
 
 
+def _word_places(line: bytes, phrase: bytes) -> Iterator[int]:
+    """Numbers of the words at which ``phrase`` starts, found in one pass over the line."""
+    word, last = 0, 0
+    for at in _places(line, phrase):
+        word += line.count(b" ", last, at)
+        last = at
+        yield word
+
+
 def scan_licences(
     docs: DataFrame,
     key: str = "doc_id",
     text: str = "text",
     phrases: dict[str, str] | None = None,
-    templates: dict[str, str] | None = None,
+    templates: dict[str, str | tuple[str, ...]] | None = None,
 ) -> DataFrame:
     """Licence labels of every whole text, one row per row of ``docs``.
 
@@ -133,18 +171,15 @@ def scan_licences(
     null keys are kept; other columns are ignored.
     """
     bases = [(b" " + b" ".join(words_of(p.encode())) + b" ", label) for p, label in (phrases or PHRASES).items()]
-    automata = [(label, TokenAutomaton(t)) for label, t in (templates or TEMPLATES).items()]
+    wordings = [(label, t) for label, texts in (templates or TEMPLATES).items() for t in ([texts] if isinstance(texts, str) else texts)]
+    automata = [(label, TokenAutomaton(t)) for label, t in wordings]
     leads = [(b" " + b" ".join(a.lead) + b" ", label, a) for label, a in automata]
 
     def scan(words: list[bytes]) -> tuple:
         line = b" " + b" ".join(words) + b" "
         found = [(at, label) for phrase, label in bases for at in _places(line, phrase)]
         starts = [line.count(b" ", 0, at) for at, _ in ((min(found), max(found)) if found else ())]
-        noticed = {
-            label
-            for lead, label, automaton in leads
-            if any(automaton.accepts(line[at:].split(None, len(automaton.steps))[: len(automaton.steps)]) for at in _places(line, lead))
-        }
+        noticed = {label for lead, label, automaton in leads if any(automaton.accepts(words[i : i + len(automaton.steps)]) for i in _word_places(line, lead))}
         base = {label for _, label in found}
         joined = [",".join(sorted(x)) for x in (base, base | noticed, noticed)]
         score = 1.0 if noticed else 0.5 if base else 0.0

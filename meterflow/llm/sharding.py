@@ -44,14 +44,15 @@ def choose_shard(key: Column, tree: dict) -> Column:
 
 
 def assign_shards(
-    df: DataFrame, key: str, shards: int, text: str = "text", blocks: int | None = None
+    df: DataFrame, key: str, shards: int, text: str = "text", blocks: int | None = None, weights: dict[int, float] | None = None
 ) -> DataFrame:
     """Place every row of ``df`` in one of ``shards`` shards and number the rows of each shard.
 
     Returns ``key, size, text_crc32, law, shard, slot, grown_shard, region, rack``:
     ``size`` is the UTF-8 length of the text plus one, ``slot`` counts from 0
     without gaps inside a shard, and ``grown_shard`` is the place with one more
-    shard.  A null text counts as empty; rows with a null key share one shard;
+    shard.  A shard takes rows in proportion to its weight, 1 unless ``weights``
+    names another.  A null text counts as empty; rows with a null key share one shard;
     repeated rows each get their own slot.  Other columns are ignored.
 
     Slots are ranks inside ``blocks`` hashed blocks of each shard plus the row
@@ -64,8 +65,8 @@ def assign_shards(
         F.col(key).alias("_key"), (F.octet_length(value) + 1).cast("long").alias("size"), F.crc32(value.cast("binary")).alias("text_crc32")
     )
     rows = rows.withColumns({
-        "shard": choose_shard(F.col("_key"), shard_tree(shards)),
-        "grown_shard": choose_shard(F.col("_key"), shard_tree(shards + 1)),
+        "shard": choose_shard(F.col("_key"), shard_tree(shards, weights)),
+        "grown_shard": choose_shard(F.col("_key"), shard_tree(shards + 1, weights)),
         "_block": F.pmod(F.xxhash64("_key", "text_crc32"), F.lit(blocks)).cast("int"),
     })
     counts = rows.groupBy("shard", "_block").agg(F.count("*").alias("_n"))

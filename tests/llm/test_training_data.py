@@ -6,6 +6,7 @@ All texts, pages and vectors here are made up for the tests.
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -13,9 +14,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from meterflow.llm import suffixes
+from meterflow.llm import licences, suffixes
 from meterflow.llm.archives import LoserTree, archive_pages
 from meterflow.llm.common import connected_components
 from meterflow.llm.decontamination import find_leaks, remove_leaks
@@ -305,3 +307,35 @@ def test_repeating_letters_do_not_make_words_equal(spark):
     rest = " ".join(f"w{i}" for i in range(19))
     removed = [r.n_removed for r in remove_later_passages(frame(spark, [f"{a} {rest}", f"{b} {rest}", f"{b} {rest}"])).orderBy("doc_id").collect()]
     assert removed == [0, 0, 20]
+
+
+def test_standard_licences_are_found_and_changed_ones_are_not(spark):
+    automata = {label: licences.TEMPLATES[label] for label in ("mit", "bsd")}
+    plain = {label: re.sub(r"<\d+>", "Some Body", re.sub(r"[\[\]]", " ", t)).upper() for label, t in automata.items()}
+    texts = [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        plain["mit"], "Copyright X\n" + plain["bsd"], plain["mit"].replace("SUBLICENSE", "RELICENSE"), plain["bsd"].replace("TORT", "SPORT"),
+        "copyright " * 1_000_000,
+    ]
+    got = [r.template_labels for r in scan_licences(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert got == ["gpl-3.0", "cc-by-4.0", "cc-by-sa-4.0", "mit", "bsd", "", "", ""]
+
+
+def test_captures_of_one_page_come_in_order_of_time(spark):
+    rows = [(i, "http://a.example/x", f"v{i % 2}", time) for i, time in enumerate(["2024-03-01 10:00:00", "2023-01-01 00:00:00", "2024-03-01 09:59:59", None])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, seen string").withColumn("seen", F.col("seen").cast("timestamp"))
+    index = archive_pages(pages.repartition(4), work_dir(spark, "archives"), captured_at="seen").orderBy("index_range", "index_position").collect()
+    assert [(r.page_id, r.captured_at) for r in index] == [
+        (3, "1970-01-01T00:00:00Z"), (1, "2023-01-01T00:00:00Z"), (2, "2024-03-01T09:59:59Z"), (0, "2024-03-01T10:00:00Z"),
+    ]
+
+
+def test_a_changed_weight_moves_rows_of_its_shard_only(spark):
+    docs = frame(spark, [f"t{i}" for i in range(4000)])
+    before, after = ({r.doc_id: r.shard for r in assign_shards(docs, "doc_id", 12, weights=w).collect()} for w in (None, {5: 3.0}))
+    moved = [d for d in before if before[d] != after[d]]
+    assert moved and all(after[d] == 5 for d in moved)
+    assert 0.7 < sum(s == 5 for s in after.values()) / (4000 * 3 / 14) < 1.3
