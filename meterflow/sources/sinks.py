@@ -1,10 +1,12 @@
 """Writers.
 
-``sink_json`` and ``sink_csv`` commit atomically: Spark writes into a staging
-folder next to the target, which is renamed to the target only once every task
-has committed.  A stopped run therefore leaves no output at the target, and a
-rerun starts clean; with ``mode="error"`` an existing target is refused before
-any work is done.
+Outputs appear only when complete: Spark writes into a staging folder next to
+the target, which is renamed to the target only once every task has committed.
+A stopped run therefore leaves no output at the target, and a rerun starts
+clean; with ``mode="error"`` an existing target is refused before any work is
+done.  With ``mode="overwrite"`` the earlier output stays readable until the new
+one is complete, and then moves aside to ``.replaced-<name>-<id>`` in the same
+folder, where it remains until its owner removes it.
 """
 
 from __future__ import annotations
@@ -61,15 +63,21 @@ def _atomic_write(df: DataFrame, path: str, mode: str, write) -> None:
         raise FileExistsError(f"output path {path} already exists")
     if exists and mode == "ignore":
         return
-    if mode == "append" or (exists and mode == "overwrite"):
+    if mode == "append":
         write(df.write.mode(mode), path)
         return
     # Readers skip names that start with a dot, should a stopped run leave it.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    staging = f"{parent}{slash}.staging-{name.replace('=', '-')}-{uuid.uuid4().hex}"
+    aside = lambda purpose: f"{parent}{slash}.{purpose}-{name.replace('=', '-')}-{uuid.uuid4().hex}"
+    staging, replaced = aside("staging"), aside("replaced")
     write(df.write.mode("error"), staging)
     _, jstaging = _hadoop_fs(df, staging)
+    _, jreplaced = _hadoop_fs(df, replaced)
+    if exists and not fs.rename(target, jreplaced):
+        raise OSError(f"could not move the earlier output {path} aside")
     if not fs.rename(jstaging, target):
+        if exists:
+            fs.rename(jreplaced, target)
         raise OSError(f"could not move finished output {staging} to {path}")
 
 
@@ -107,9 +115,8 @@ def write_table(
     ``dynamic=True`` replaces only the partitions present in ``df``, so an
     incremental rerun rewrites what it carries and nothing else.
     """
-    writer = df.write.mode(mode)
+    parts = partition_by or []
     if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    else:
+        _atomic_write(df, path, mode, lambda w, p: w.partitionBy(*parts).parquet(p))

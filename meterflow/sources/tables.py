@@ -49,8 +49,18 @@ def use_scratch(spark: SparkSession) -> None:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a table in the shared checkpoint folder, which cuts its lineage."""
+    """Compute ``df`` once into a table in the shared checkpoint folder, which cuts its lineage.
+
+    The table is removed when the application ends.
+    """
     use_scratch(df.sparkSession)
     folder = work_dir(df.sparkSession, "saved")
     df.write.parquet(folder)
+    remove_at_exit(df.sparkSession, folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Remove an intermediate table that this application has written once the application ends."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)

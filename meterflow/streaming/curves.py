@@ -60,7 +60,7 @@ def start_curve_stream(
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/quarantine")
     ).start()
     cands = day_candidates(parsed)
-    sink = changelog_sink(table_path)
+    sink = changelog_sink(table_path, ["id", "date"])
     q2 = trig(
         cands.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/curves")

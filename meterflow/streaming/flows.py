@@ -36,7 +36,7 @@ def start_flow_counts_stream(
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(changelog_sink(table_path))
+        .foreachBatch(changelog_sink(table_path, ["IN", "OUT"]))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

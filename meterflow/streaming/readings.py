@@ -52,7 +52,7 @@ def start_daily_mean_stream(
     writer = (
         sums.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(changelog_sink(table_path))
+        .foreachBatch(changelog_sink(table_path, ["date"]))
     )
     return _trigger(writer, available_now).start()
 
@@ -100,7 +100,7 @@ def start_daily_usage_stream(
     q2 = _trigger(
         first.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/usage")
-        .foreachBatch(changelog_sink(table_path)),
+        .foreachBatch(changelog_sink(table_path, ["meter", "read_ts"])),
         available_now,
     ).start()
     return [q1, q2]

@@ -11,7 +11,7 @@ from meterflow.operators import curves as C
 from meterflow.operators import flows as FL
 from meterflow.plans import jobs
 from meterflow.plans import queries as Q
-from meterflow.sources import read_table, work_dir
+from meterflow.sources import read_table, work_dir, write_table
 
 
 @pytest.fixture()
@@ -104,3 +104,14 @@ def test_upsert_replaces_and_is_idempotent(spark, data_root, scratch):
     twice = normalize(spark_rows(jobs.upsert_curve_table(spark, table, batch, f"{scratch}/q")))
     assert once == twice
     assert once == normalize(spark_rows(C.canonical_curves(export.where(day.isNotNull()))))
+
+
+def test_a_stopped_rewrite_leaves_the_old_table(spark, scratch):
+    table = f"{scratch}/t"
+    write_table(spark.range(3), table)
+    with pytest.raises(Exception, match="stopped"):
+        write_table(spark.range(9).withColumn("id", F.when(F.col("id") == 8, F.raise_error(F.lit("stopped"))).otherwise(F.col("id"))), table)
+    assert spark.read.parquet(table).count() == 3
+    write_table(spark.read.parquet(table).withColumn("id", F.col("id") + 5), table)
+    assert sorted(r.id for r in spark.read.parquet(table).collect()) == [5, 6, 7]
+    assert len([p for p in os.listdir(scratch) if p.startswith(".replaced-t-")]) == 1

@@ -10,6 +10,7 @@ from meterflow.operators import flows as FL
 from meterflow.operators import readings as R
 from meterflow.operators import trend as T
 from meterflow.sources import read_table, work_dir
+from meterflow.streaming.changelog import changelog_sink, current_folders
 
 
 def split_files(df, n):
@@ -64,3 +65,15 @@ def test_curve_stream_equals_batch(spark, data_root):
     got = normalize(spark_rows(S.curve_stream_result(spark, f"{base}/t")))
     want = normalize(spark_rows(C.present_curves(C.canonical_curves(export))))
     assert got == want
+
+
+def test_folded_changelog_keeps_the_newest_rows(spark):
+    """Each epoch changes its own key and a shared one; a replayed epoch changes nothing."""
+    table = f"{work_dir(spark, 'changelog-test')}/t"
+    write = changelog_sink(table, ["k"])
+    for epoch in [*range(12), 9, 10, 11]:
+        write(spark.createDataFrame([(epoch, epoch), (-1, epoch), (None, epoch)], "k int, v int").coalesce(1), epoch)
+    folders = [f.removeprefix(table) for f in current_folders(spark, table)]
+    assert folders == ["/level=0/batch_id=11", "/level=0/batch_id=10", "/level=1/batch_id=9"]
+    got = {r.k: r.v for r in S.read_latest(spark, table, ["k"]).collect()}
+    assert got == {None: 11, -1: 11, **{e: e for e in range(12)}}
