@@ -19,6 +19,8 @@ from .common import if_small, saved
 END = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "urn:page:"
+#: Captures that one task merges, about 200 MB.
+RANGE = 200_000
 ENTRY = pa.schema([
     ("url_key", pa.string()), ("captured_at", pa.string()), ("page_id", pa.int64()), ("url", pa.string()),
     ("record_type", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64()),
@@ -197,8 +199,10 @@ def merge_captures(runs: DataFrame) -> DataFrame:
     """One globally ordered capture index from sorted runs.
 
     Every task takes one range of URL keys, times and pages from all runs, and
-    merges them by a loser tree.  ``index_range`` and ``index_position`` give the
-    global order; the captures of one URL follow each other by time.
+    merges them by a loser tree.  There are so many ranges that each has about
+    ``RANGE`` captures at most, which a task can hold.  ``index_range`` and
+    ``index_position`` give the global order; the captures of one URL follow each
+    other by time.
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +215,11 @@ def merge_captures(runs: DataFrame) -> DataFrame:
             columns = [*zip(*part, strict=True), [task] * len(part), range(at, at + len(part))]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, INDEX, strict=True)], schema=INDEX)
 
-    dealt = saved(runs).repartitionByRange("url_key", "captured_at", "page_id").sortWithinPartitions("archive", "place")
+    runs, order = saved(runs), ["url_key", "captured_at", "page_id"]
+    ranges = runs.count() // RANGE + 1
+    enough = ranges <= int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = runs.repartitionByRange(*order) if enough else runs.repartitionByRange(ranges, *order)
+    dealt = dealt.sortWithinPartitions("archive", "place")
     return dealt.mapInArrow(merge, f"{ENTRY_DDL}, index_range long, index_position long")
 
 

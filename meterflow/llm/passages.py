@@ -48,10 +48,17 @@ def cover_anchors(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     return places, mixed(PrefixHashes(words).of(places, size))
 
 
-def passage_chunks(words: np.ndarray, repeated: np.ndarray, length: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """Windows of ``length`` words around repeated anchors: start, size, hash and window hashes of each chunk.
+def marks_of(values: np.ndarray, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    """32 more bits for the hashes of substrings: sums over other values of the same words."""
+    return (mixed(PrefixHashes(mixed(~values)).of(start, length)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
-    ``repeated`` has the first place of every repeated anchor of the text.
+
+def passage_chunks(words: np.ndarray, repeated: np.ndarray, length: int) -> Iterator[tuple[int, int, int, int, np.ndarray, np.ndarray]]:
+    """Windows of ``length`` words around repeated anchors: start, size, hash and mark of each chunk, and those of its windows.
+
+    ``repeated`` has the first place of every repeated anchor of the text.  Hash
+    and mark together have 96 bits, so that chance never makes two passages equal,
+    however large the corpus.
 
     An anchor extends to all windows that hold it at one of 13 places.
     Neighbouring windows form chunks that end where a window's hash says so, so
@@ -69,11 +76,12 @@ def passage_chunks(words: np.ndarray, repeated: np.ndarray, length: int) -> Iter
     starts = np.flatnonzero(np.cumsum(near)[: last + 1] > 0)
     if not len(starts):
         return
-    windows = mixed(PrefixHashes(words).of(starts, length))
+    windows, marks = mixed(PrefixHashes(words).of(starts, length)), marks_of(words, starts, length)
     new = np.concatenate(([True], (np.diff(starts) > 1) | (windows[1:] % np.uint64(CUT) == 0)))
     heads = np.flatnonzero(new)
     sizes = np.diff(np.append(heads, len(starts)))
     chunks = mixed(PrefixHashes(windows).of(heads, sizes)) ^ sizes.astype(np.uint64)
+    chunk_marks = marks_of(windows ^ marks.view(np.uint32), heads, sizes)
     first = np.zeros(len(heads), bool)
     first[np.unique(chunks, return_index=True)[1]] = True
     # Neighbouring chunks that are known to be repeated need one row only.
@@ -82,8 +90,9 @@ def passage_chunks(words: np.ndarray, repeated: np.ndarray, length: int) -> Iter
     sizes = np.add.reduceat(sizes, groups)
     own = mixed(chunks + starts[heads].astype(np.uint64))
     for i, size in zip(groups.tolist(), sizes.tolist(), strict=True):
-        head = heads[i]
-        yield int(starts[head]), size, int((chunks if first[i] else own)[i].view(np.int64)), windows[head : head + size * first[i]].view(np.int64)
+        head, end = heads[i], heads[i] + size * first[i]
+        chunk = int((chunks if first[i] else own)[i].view(np.int64))
+        yield int(starts[head]), size, chunk, int(chunk_marks[i]), windows[head:end].view(np.int64), marks[head:end]
 
 
 def remove_later_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 20) -> DataFrame:
@@ -124,21 +133,25 @@ def remove_later_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
             lists = part.column("places").to_pylist()
             found = [(i, *c) for i, (t, a) in enumerate(zip(texts, lists, strict=True)) for c in passage_chunks(word_hashes(t), np.array(a), length)]
             if found:
-                owner, starts, sizes, chunks, windows = zip(*found, strict=True)
-                columns = [pa.array(starts, pa.int32()), pa.array(sizes, pa.int32()), pa.array(chunks), pa.array(windows, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays([part.column("doc").take(pa.array(owner)), *columns], ["doc", "start", "n", "chunk", "windows"])
+                owner, *values = zip(*found, strict=True)
+                columns = [pa.array(v, kind) for v, kind in zip(values, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column("doc").take(pa.array(owner)), *columns], names)
+
+    names = ["doc", "start", "n", "chunk", "mark", "windows", "marks"]
+    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32())]
 
     anchors = rows.mapInArrow(anchor, f"doc {kind}, place int, anchor long, times int")
     repeated = anchors.withColumn("n", F.sum("times").over(Window.partitionBy("anchor"))).where("n > 1")
     places = saved(repeated.groupBy("doc").agg(F.collect_set("place").alias("places")))
     near = rows.join(places.withColumnRenamed("doc", "_doc"), F.col("doc").eqNullSafe(F.col("_doc"))).drop("_doc")
-    chunks = near.mapInArrow(chunk, f"doc {kind}, start int, n int, chunk long, windows array<long>")
+    chunks = near.mapInArrow(chunk, f"doc {kind}, start int, n int, chunk long, mark int, windows array<long>, marks array<int>")
     place = F.struct("doc", "start")
-    chunks = chunks.withColumn("first", F.min(place).over(Window.partitionBy("chunk")) == place)
-    later = chunks.where("not first or size(windows) = 0").select("doc", "start", "n")
-    single = chunks.where("first").select("doc", "start", F.posexplode("windows").alias("k", "window"))
-    single = single.select("doc", (F.col("start") + F.col("k")).alias("start"), "window")
-    single = single.withColumn("first", F.min(place).over(Window.partitionBy("window")) == place)
+    chunks = chunks.withColumn("first", F.min(place).over(Window.partitionBy("chunk", "mark")) == place)
+    # Both uses of the chunks read the same columns, so that Spark finds and shuffles them once.
+    later = chunks.where("not first or size(windows) = 0 or size(marks) = 0").select("doc", "start", "n")
+    single = chunks.where("first").select("doc", "start", "n", "marks", F.posexplode("windows").alias("k", "window")).where("k < n")
+    single = single.select("doc", (F.col("start") + F.col("k")).alias("start"), "window", F.col("marks")[F.col("k")].alias("mark"))
+    single = single.withColumn("first", F.min(place).over(Window.partitionBy("window", "mark")) == place)
     spans = later.union(single.where("not first").select("doc", "start", F.lit(1)))
     per_doc = spans.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set(F.struct("start", "n")).alias("spans"))
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from meterflow.llm import licences, suffixes
+from meterflow.llm import licences, passages, suffixes
 from meterflow.llm.archives import LoserTree, archive_pages
 from meterflow.llm.common import connected_components
 from meterflow.llm.decontamination import find_leaks, remove_leaks
@@ -309,6 +309,20 @@ def test_repeating_letters_do_not_make_words_equal(spark):
     assert removed == [0, 0, 20]
 
 
+def test_passages_with_one_sum_have_different_marks():
+    """Word hashes made up so that the sums over both texts are equal wherever they differ."""
+    a = np.random.default_rng(4).integers(0, 1 << 63, 60, dtype=np.uint64)
+    b = a.copy()
+    b[30:32] += np.array([suffixes._BASE, (1 << 64) - 1], np.uint64)
+    places = np.arange(60)
+    (windows, marks), (other, other_marks) = (
+        [np.concatenate(x) for x in zip(*(c[4:] for c in passages.passage_chunks(words, places, 20)))] for words in (a, b)
+    )
+    differ = (places[:41] <= 30) & (places[:41] + 20 > 31)
+    assert (windows == other)[differ].all()
+    assert ((marks != other_marks) == ((places[:41] <= 31) & (places[:41] + 20 > 30))).all()
+
+
 def test_standard_licences_are_found_and_changed_ones_are_not(spark):
     automata = {label: licences.TEMPLATES[label] for label in ("mit", "bsd")}
     plain = {label: re.sub(r"<\d+>", "Some Body", re.sub(r"[\[\]]", " ", t)).upper() for label, t in automata.items()}
