@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import urlsplit
@@ -58,6 +58,7 @@ def write_archives(
     writer commits a file only when its task has succeeded.  Null payloads are
     empty; line breaks in a URL are dropped and a null URL is left empty.
     ``captured_at`` names a timestamp column; a page without a time is dated 1970.
+    A page without a key gets a record without a number, which nothing refers to.
     """
     time = F.col(captured_at).cast("timestamp") if captured_at else F.lit(None).cast("timestamp")
     time = F.date_format(F.to_utc_timestamp(F.coalesce(time, F.timestamp_seconds(F.lit(0))), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
@@ -70,13 +71,13 @@ def write_archives(
     shared = saved(rows.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("id").alias("first")))
     # A small table leaves the pages where they are; with a stored one Spark can also split a payload that very many share.
     rows = rows.join(if_small(shared, 500_000), "digest", "left")
-    again = (F.col("size") >= least_bytes) & (F.col("first") != F.col("id"))
+    again = (F.col("size") >= least_bytes) & F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("id"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "), "size", F.lit(END))
     block = F.concat(http, F.when(again, "").otherwise(F.col("payload")))
     referral = F.concat(F.lit(f"WARC-Profile: {PROFILE}\r\nWARC-Refers-To: <{RECORD}"), "first", F.lit(">\r\n"))
     record = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(again, "revisit").otherwise("response"),
-        F.lit(f"\r\nWARC-Record-ID: <{RECORD}"), "id", F.lit(">\r\nWARC-Date: "), "time", F.lit("\r\nWARC-Target-URI: "), "url",
+        F.lit(f"\r\nWARC-Record-ID: <{RECORD}"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">\r\nWARC-Date: "), "time", F.lit("\r\nWARC-Target-URI: "), "url",
         F.lit("\r\nWARC-Payload-Digest: sha1:"), "digest", F.lit("\r\n"), F.when(again, referral).otherwise(""),
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(block), F.lit(END), block,
     )
@@ -136,7 +137,7 @@ def index_entry(headers: dict[str, str], block: bytes, archive: str, position: i
     digest, revisit = headers["WARC-Payload-Digest"].removeprefix("sha1:"), headers["WARC-Type"] == "revisit"
     if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
         raise ValueError(f"payload digest of {headers['WARC-Record-ID']} doesn't match")
-    number = lambda name: int(headers[name].strip("<>").removeprefix(RECORD)) if name in headers else None
+    number = lambda name: int(n) if (n := headers.get(name, "").strip("<>").removeprefix(RECORD)) else None
     size = int(http.decode().rpartition("Content-Length: ")[2])
     url = headers["WARC-Target-URI"]
     return (
@@ -145,11 +146,16 @@ def index_entry(headers: dict[str, str], block: bytes, archive: str, position: i
     )
 
 
+def capture_order(entry: tuple) -> tuple:
+    """Place of an index entry: by URL key, time and page, those without a page number first."""
+    return entry[0], entry[1], entry[2] is not None, entry[2] or 0, *entry[8:10]
+
+
 class LoserTree:
-    """Merge of sorted runs; each inner node keeps the loser of its match, so a new head replays one path."""
+    """Merge of runs sorted by ``key``; each inner node keeps the loser of its match, so a new head replays one path."""
 
-    def __init__(self, runs: list[Iterator[tuple]]):
-        self.runs = runs
+    def __init__(self, runs: list[Iterator[tuple]], key: Callable[[tuple], tuple] = lambda head: head):
+        self.runs, self.key = runs, key
         self.heads = [next(run, None) for run in runs]
         self.losers = [-1] * max(1, len(runs))
         for run in range(len(runs)):
@@ -157,7 +163,7 @@ class LoserTree:
 
     def _beats(self, a: int, b: int) -> bool:
         x, y = self.heads[a], self.heads[b]
-        return x is not None and (y is None or x < y)
+        return x is not None and (y is None or self.key(x) < self.key(y))
 
     def _replay(self, run: int) -> None:
         node, winner = (run + len(self.runs)) // 2, run
@@ -187,7 +193,7 @@ def archive_runs(spark: SparkSession, folder: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for b in batches for r in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True))
         for name, group in groupby(rows, itemgetter(0)):
-            entries = sorted(index_entry(h, b, name, at) for h, b, at in parse_records(v for _, v in group))
+            entries = sorted((index_entry(h, b, name, at) for h, b, at in parse_records(v for _, v in group)), key=capture_order)
             columns = [*zip(*entries, strict=True), range(len(entries))]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, RUN, strict=True)], schema=RUN)
 
@@ -208,7 +214,7 @@ def merge_captures(runs: DataFrame) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns[:-1]), strict=True))
         lists = [list(group) for _, group in groupby(rows, itemgetter(ENTRY.names.index("archive")))]
-        merged = list(LoserTree([iter(x) for x in lists]))
+        merged = list(LoserTree([iter(x) for x in lists], capture_order))
         task = TaskContext.get().partitionId()
         for at in range(0, len(merged), 10_000):
             part = merged[at : at + 10_000]
@@ -227,8 +233,8 @@ def archive_pages(pages: DataFrame, folder: str, **options) -> DataFrame:
     """Write ``pages`` as archives into the new ``folder``, read them back, and return their capture index.
 
     One row per page with ``page_id, url, record_type, payload_bytes,
-    payload_digest, refers_to`` and the place of its record.  Keys must not be
-    null; repeated rows become records of their own; an empty table gives none.
+    payload_digest, refers_to`` and the place of its record.  Repeated rows and
+    pages without a key become records of their own; an empty table gives none.
     """
     write_archives(pages, folder, **options)
     return merge_captures(archive_runs(pages.sparkSession, folder))

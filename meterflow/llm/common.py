@@ -43,8 +43,8 @@ def without(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
 
     Rows that share a key stay or go together; a null key counts as a value.
     """
-    gone = saved(dropped.select(F.col(key).alias("_gone")).distinct())
-    return docs.join(if_small(gone, 500_000), docs[key].eqNullSafe(F.col("_gone")), "left_anti")
+    gone = if_small(saved(dropped.select(F.col(key).alias("_gone")).distinct()), 500_000)
+    return docs.join(gone, docs[key].eqNullSafe(gone["_gone"]), "left_anti")
 
 
 def local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import connected_components, local_roots, saved
+from .common import connected_components, if_small, local_roots, saved
 
 ROWS = 512
 PAIRS = 1 << 16
@@ -68,7 +68,8 @@ def link_embeddings(
     rows linked directly, the smallest key reachable over links, and whether the
     row is that one.  Vectors that are null, empty or zero, or that hold null or
     non-finite components, link with nothing.  Vectors of different lengths do
-    not link.  ``key`` must be unique and not null.
+    not link.  Rows that share a key count one by one.  A row without a key can link,
+    but names a group only if none of its rows has a key; the group is null then.
 
     Equal vectors are merged first, so a group of copies is compared once and
     counts with its size.  Distinct vectors are dealt into tiles of about
@@ -79,7 +80,11 @@ def link_embeddings(
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.coalesce(F.forall("_vector", finite) & F.exists("_vector", lambda x: x != 0), F.lit(False))
     valid = rows.where(usable)
-    classes = saved(valid.groupBy("_vector").agg(F.min("_key").alias("_class"), F.count("*").alias("_copies")))
+    # Classes get numbers of their own, as keys may repeat or be null; a stored table keeps them.
+    classes = saved(
+        valid.groupBy("_vector").agg(F.min("_key").alias("_least"), F.count("*").alias("_copies"))
+        .withColumn("_class", F.monotonically_increasing_id())
+    )
     tiles = max(1, ceil(classes.count() / tile))
     own = F.pmod(F.xxhash64("_class"), F.lit(tiles)).cast("int")
     dealt = classes.withColumn("_tile", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
@@ -111,20 +116,19 @@ def link_embeddings(
         hit = np.flatnonzero(links)
         return pa.table({"_class": names[hit], "_links": links[hit].astype(np.int64), "_root": names[root[hit]]})
 
-    kind = classes.schema["_class"].dataType.simpleString()
-    found = saved(
-        dealt.groupBy("_dim", "_i", "_j").applyInArrow(compare, f"_class {kind}, _links long, _root {kind}")
-    )
+    found = saved(dealt.groupBy("_dim", "_i", "_j").applyInArrow(compare, "_class long, _links long, _root long"))
     degrees = found.groupBy("_class").agg(F.sum("_links").alias("_links"))
     groups = connected_components(found.select(F.col("_class").alias("a"), F.col("_root").alias("b")))
-    lowest = groups.select(F.col("node").alias("_class"), "component")
+    members = saved(groups.join(classes.select(F.col("_class").alias("node"), "_least"), "node"))
+    names = members.groupBy("component").agg(F.min("_least").alias("_name"))
+    lowest = members.join(if_small(saved(names), 500_000), "component").select(F.col("node").alias("_class"), "_name")
     labels = classes.join(degrees, "_class", "left").join(lowest, "_class", "left").select(
         "_vector",
         (F.coalesce("_links", F.lit(0)) + F.col("_copies") - 1).alias("n_links"),
-        F.coalesce("component", "_class").alias("component_id"),
+        F.coalesce("_name", "_least").alias("component_id"),
     )
     linked = valid.join(labels, "_vector").select("_key", "n_links", "component_id")
     alone = rows.where(~usable).select("_key", F.lit(0).cast("long"), "_key")
     return linked.union(alone).select(
-        F.col("_key").alias(key), "n_links", "component_id", (F.col("_key") == F.col("component_id")).alias("kept")
+        F.col("_key").alias(key), "n_links", "component_id", F.col("_key").eqNullSafe(F.col("component_id")).alias("kept")
     )

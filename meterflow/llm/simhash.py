@@ -118,10 +118,10 @@ def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", *
     judged separately.  Of rows that repeat both, one stays; null keys come last.
     """
     row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(F.col(text).cast("string")).alias("text"))
-    marked = docs.withColumn("_row", row)
-    groups = saved(simhash_groups(marked.select("_row", text), "_row", text, **options))
+    marked = docs.select(row.alias("_row"), F.struct(*docs.columns).alias("_doc"))
+    groups = saved(simhash_groups(docs.select(row.alias("_row"), text), "_row", text, **options))
     first = F.col("_row").eqNullSafe(F.col("component_id"))
     repeated = saved(groups.where(first).groupBy("_row").count().where("count > 1").select(F.col("_row").alias("_again")))
     single = without(marked, groups.where(~first).select("_row").union(repeated), "_row")
     again = marked.join(if_small(repeated, 500_000), F.col("_row").eqNullSafe(F.col("_again")), "left_semi")
-    return single.union(again.dropDuplicates(["_row"])).drop("_row")
+    return single.union(again.dropDuplicates(["_row"])).select("_doc.*")
