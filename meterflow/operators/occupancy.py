@@ -98,6 +98,15 @@ def vacancy_persistence(daily: DataFrame, communities: DataFrame, **thresholds)
     )
 
 
+def _in_communities(canonical: DataFrame, communities: DataFrame) -> DataFrame:
+    """Whole curves with the community of their meter.
+
+    Spark estimates a curve's array as a single value and would broadcast all
+    curves, so the join is told to hash the communities instead.
+    """
+    return canonical.join(communities.hint("shuffle_hash"), "id")
+
+
 def community_peak_load(canonical: DataFrame, communities: DataFrame) -> DataFrame:
     """``community_id, month, peak_load, peak_ts, n_meters, load_factor``.
 
@@ -105,7 +114,7 @@ def community_peak_load(canonical: DataFrame, communities: DataFrame) -> DataFra
     The earliest quarter-hour wins a tie; ``load_factor`` is the mean load over
     the peak, NULL when the peak is 0.
     """
-    slots = canonical.join(communities, "id").select("community_id", "date", F.posexplode("slots_dec").alias("_pos", "_v"))
+    slots = _in_communities(canonical, communities).select("community_id", "date", F.posexplode("slots_dec").alias("_pos", "_v"))
     loads = slots.groupBy("community_id", "date", "_pos").agg(F.sum("_v").alias("_load"), F.count("_v").alias("_n"))
     earlier = -(F.unix_date("date") * N_SLOTS + F.col("_pos"))
     peaks = loads.groupBy("community_id", F.trunc("date", "month").alias("month")).agg(
@@ -161,7 +170,7 @@ def vacancy_trend(rates: DataFrame) -> DataFrame:
 
 
 def _community_slots(canonical: DataFrame, communities: DataFrame) -> DataFrame:
-    joined = canonical.join(communities, "id")
+    joined = _in_communities(canonical, communities)
     return joined.select("community_id", F.posexplode("slots_dec").alias("_pos", "value")).select(
         "community_id", (F.col("_pos") + 1).cast("int").alias("slot"), "value"
     )
@@ -198,7 +207,7 @@ def peer_comparison(daily: DataFrame, types: DataFrame, benchmark: DataFrame | N
     means = daily.groupBy("id").agg((F.sum("usage_dec").cast("double") / F.count(F.lit(1))).alias("mean_usage"))
     typed = means.join(types, "id")
     peers = typed if benchmark is None else typed.join(benchmark.select("id").distinct(), "id", "left_semi")
-    med = exact_median(peers, ["user_type"], "mean_usage").select(
+    med = exact_median(peers, ["user_type"], "mean_usage", few_groups=True).select(
         "user_type", F.col("median").alias("typical_usage")
     )
     # One row per customer type, a short code list: the meters stay where they are.
@@ -227,7 +236,8 @@ def occupancy_assessment(daily: DataFrame, clean_master: DataFrame, rates: DataF
         (F.sum("usage_dec").cast("double") / F.count(F.lit(1))).alias("mean_usage")
     ).join(homes, "id")
     lived_in = rates.where(F.col("rate") <= max_vacancy).select("community_id", "month")
-    typical = exact_median(months.join(lived_in, ["community_id", "month"], "left_semi"), ["user_type", "month"], "mean_usage")
+    lived = months.join(lived_in, ["community_id", "month"], "left_semi")
+    typical = exact_median(lived, ["user_type", "month"], "mean_usage", few_groups=True)
     # One row per customer type and month, both short lists.
     typical = typical.select("user_type", "month", F.col("median").alias("typical_usage"))
     compared = months.join(F.broadcast(typical), ["user_type", "month"], "left").withColumn(

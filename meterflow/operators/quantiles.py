@@ -21,11 +21,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, group_cols: list[str], value_col: str, accuracy: int = 1000) -> DataFrame:
+def exact_median(
+    df: DataFrame, group_cols: list[str], value_col: str, accuracy: int = 1000, few_groups: bool = False
+) -> DataFrame:
     """``group_cols, n, median`` where an even count averages the two middle values.
 
     ``value_col`` may be a decimal, for an exact midpoint, or a double.
-    NULL values are ignored.
+    NULL values are ignored.  With ``few_groups`` the brackets are broadcast, so
+    that a large group stays spread over all tasks; otherwise the values are
+    shuffled by group.  The values themselves are never broadcast, although
+    Spark may take them for small when they come from compressed arrays.
     """
     margin = 3.0 / accuracy
     vals = df.select(*group_cols, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
@@ -34,6 +39,7 @@ def exact_median(df: DataFrame, group_cols: list[str], value_col: str, accuracy:
         F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
     )
     bounds = bounds.select(*group_cols, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    bounds = F.broadcast(bounds) if few_groups else bounds.hint("shuffle_hash")
     banded = vals.join(bounds, group_cols).where(F.col("_v") <= F.col("_hi"))
     key = F.when(F.col("_v") < F.col("_lo"), F.lit(None)).otherwise(F.col("_v"))
     hist = banded.groupBy(*group_cols, key.alias("_k"), "_n").agg(F.count(F.lit(1)).alias("_c"))

@@ -272,3 +272,15 @@ def test_trend_anomalies_ignores_exact_lines_and_flags_an_outlier(spark):
     rows += [("jump", day(n), 50.0 if n == 10 else 5.0) for n in range(1, 20)]
     result = U.trend_anomalies(spark.createDataFrame(rows, "id string, date date, usage double"))
     assert [(r.id, r.date) for r in result.where("is_anomaly").collect()] == [("jump", day(10))]
+
+
+@pytest.mark.parametrize("analysis", [O.typical_profile, O.community_peak_load])
+def test_whole_curves_are_never_broadcast(spark, tmp_path, analysis):
+    """A compressed table of curves looks small enough for it, however long it is."""
+    spark.createDataFrame(
+        [(m, D(2024, 1, d), [Decimal(d)] * 96) for m in "ab" for d in (1, 2)], "id string, date date, slots_dec array<decimal(28,10)>"
+    ).write.parquet(f"{tmp_path}/curves")
+    communities = spark.createDataFrame([("a", "x"), ("b", "x")], "id string, community_id string")
+    got = analysis(spark.read.parquet(f"{tmp_path}/curves"), communities)
+    assert "BroadcastExchange" not in got._jdf.queryExecution().executedPlan().toString()
+    assert got.count() == (96 if analysis is O.typical_profile else 1)
