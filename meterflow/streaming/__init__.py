@@ -1,8 +1,8 @@
 """Structured Streaming versions of the batch analyses.
 
-Every stream is a native stateful aggregation (``groupBy`` over the stream,
-state kept by Spark's state store under the checkpoint) written in ``update``
-mode through :mod:`meterflow.streaming.changelog`, an idempotent per-epoch
+Streams are native stateful aggregations (``groupBy`` over the stream, state
+kept by Spark's state store under the checkpoint); only the daily usage, whose
+readings can be merged in the result table, holds no state.  All are written through :mod:`meterflow.streaming.changelog`, an idempotent per-epoch
 sink: a restarted query replays its last uncommitted epoch into the same
 folder, so nothing is lost or counted twice.  No watermark is set: late rows,
 however late, still update their key, as the batch analyses count them.

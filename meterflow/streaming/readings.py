@@ -1,7 +1,7 @@
 """Reading-feed aggregates kept current as uploads arrive.
 
-Both streams key their state by reading date (or meter and date), not by
-arrival time, so a row that arrives days late still updates its own day.
+Both streams key their results by reading date (or meter and reading time), not
+by arrival time, so a row that arrives days late still updates its own day.
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from meterflow.operators.readings import parse_feed, readings_daily_usage
+from meterflow.operators.readings import parse_feed, readings_daily_usage, readings_dedupe
 from meterflow.operators.trend import project_readings
 from meterflow.streaming.changelog import changelog_sink, read_latest
 
+READING = ["meter", "read_ts"]
+
 
 def _source(spark: SparkSession, source_dir: str, schema: StructType, source_format: str, files_per_batch: int):
     return (
@@ -77,10 +79,11 @@ def start_daily_usage_stream(
     """Validate and de-duplicate readings for totals per meter and day.
 
     Two queries share the source: invalid rows go to an append-only
-    quarantine table (the file sink's log makes it exactly-once); valid rows
-    feed a state with the first copy of each meter's reading time, and every
-    changed reading goes to the table.  ``daily_usage_result`` totals them, so
-    neither the state nor a batch ever holds a whole meter-day in one row.
+    quarantine table (the file sink's log makes it exactly-once); of the valid
+    rows, every batch adds the first copy of each meter's reading time to the
+    table, which keeps the first one of all batches.  So no state is held in
+    memory, and a task's work is bound by the size of a batch, which
+    ``files_per_batch`` sets.  ``daily_usage_result`` totals the readings.
     """
     feed = _source(spark, source_dir, schema, source_format, files_per_batch)
     parsed = parse_feed(feed)
@@ -94,13 +97,12 @@ def start_daily_usage_stream(
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/quarantine"),
         available_now,
     ).start()
-    valid = parsed.where(F.col("reason").isNull())
-    first = valid.groupBy("meter", "read_ts").agg(F.min(F.struct("recv_ts", "value_dec")).alias("_first"))
-    first = first.select("meter", "read_ts", F.col("_first.value_dec").alias("value_dec"))
+    valid = parsed.where(F.col("reason").isNull()).select("meter", "read_ts", "value_dec", "recv_ts")
+    sink = changelog_sink(table_path, READING, smallest=True)
     q2 = _trigger(
-        first.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/usage")
-        .foreachBatch(changelog_sink(table_path, ["meter", "read_ts"])),
+        valid.writeStream.option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/usage").foreachBatch(
+            lambda batch, epoch: sink(readings_dedupe(batch).select(*READING, "recv_ts", "value_dec"), epoch)
+        ),
         available_now,
     ).start()
     return [q1, q2]
@@ -108,4 +110,4 @@ def start_daily_usage_stream(
 
 def daily_usage_result(spark: SparkSession, table_path: str) -> DataFrame:
     """``meter, date, n_readings, sum_value, mean_value`` as of the last batch."""
-    return readings_daily_usage(read_latest(spark, table_path, ["meter", "read_ts"]))
+    return readings_daily_usage(read_latest(spark, table_path, READING, smallest=True))

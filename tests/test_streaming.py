@@ -77,3 +77,18 @@ def test_folded_changelog_keeps_the_newest_rows(spark):
     assert folders == ["/level=0/batch_id=11", "/level=0/batch_id=10", "/level=1/batch_id=9"]
     got = {r.k: r.v for r in S.read_latest(spark, table, ["k"]).collect()}
     assert got == {None: 11, -1: 11, **{e: e for e in range(12)}}
+
+
+def test_daily_usage_stream_merges_batches_without_state(spark, tmp_path):
+    """Made-up readings: each file repeats the same reading, received earlier than in the file before."""
+    base = str(tmp_path)
+    for i in range(12):
+        rows = [("m", str(i), "2024-01-01 00:15:00", f"2024-01-02 00:00:{30 - i}"), (f"m{i}", "5", "2024-01-01 00:30:00", "2024-01-02 00:00:00")]
+        feed = spark.createDataFrame(rows, "meter_id string, reading string, read_time string, recv_ts string")
+        feed.withColumn("recv_ts", F.col("recv_ts").cast("timestamp_ntz")).coalesce(1).write.parquet(f"{base}/landing/f{i:02}")
+    schema = spark.read.parquet(f"{base}/landing/f00").schema
+    for q in S.start_daily_usage_stream(spark, f"{base}/landing/*", schema, f"{base}/t", f"{base}/q", f"{base}/ckpt", files_per_batch=1):
+        q.awaitTermination()
+    got = {r.meter: (r.n_readings, r.sum_value) for r in S.daily_usage_result(spark, f"{base}/t").collect()}
+    assert got == {"m": (1, 11.0), **{f"m{i}": (1, 5.0) for i in range(12)}}
+    assert not (tmp_path / "ckpt" / "usage" / "state").exists()
