readings_to_curves: shuffle the reading feed once and fill each day in place

Symptom: readings_to_curves moved every reading over the network twice: once to drop re-sent copies, once more to gather each day's curve.
Evidence: over 4.1 million readings (0.04 GB) the first shuffle wrote 74 MB, by meter and reading time, and the second 57 MB, by meter and day.
Fix: readings_dedupe shuffles by meter and day and keeps the day among its grouping keys, so daily curves, totals and completeness find their rows in place; each slot is then an aggregate of its own instead of a lookup in a collected list, as both groupings now share a task's memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 556 -> 512 s, shuffle 1.48 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 268 -> 573 MB; at 6 GB of input CPU 2733 -> 1940 s, shuffle 10.41 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 235 -> 608 MB; with hot keys, at 1 GB of input CPU 504 -> 481 s, shuffle 1.39 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 268 -> 575 MB.

@@ -2,9 +2,9 @@
 
 Each feed row is one reading uploaded by the collection system: meter id,
 value and reading time as text, plus the head-end's receipt timestamp.  Rows
-are parsed with column expressions; rows are shuffled by meter and reading time
-to collapse re-sent copies, so the many readings of a district meter spread over
-all tasks.
+are parsed with column expressions and shuffled once, by meter and day: re-sent
+copies meet there, and the daily views need no further shuffle.  The many
+readings of a district meter spread over the tasks day by day.
 """
 
 from __future__ import annotations
@@ -78,9 +78,12 @@ def readings_dedupe(valid: DataFrame) -> DataFrame:
     smallest value.  ``copies`` counts the valid rows collapsed into it.
 
     Copies are rare, so combining them before the shuffle would cost a second
-    sort of all rows and save little.
+    sort of all rows and save little.  The day is part of the keys, though the
+    time implies it, so that a later grouping by ``meter`` and
+    ``to_date(read_ts)`` finds its rows in place.
     """
-    grouped = valid.repartition("meter", "read_ts").groupBy("meter", "read_ts").agg(
+    day = F.to_date("read_ts")
+    grouped = valid.repartition("meter", day).groupBy("meter", day.alias("date"), "read_ts").agg(
         F.min(F.struct("recv_ts", "value_dec")).alias("_first"),
         F.count(F.lit(1)).alias("copies"),
     )
@@ -107,20 +110,20 @@ def quarter_hour_slots(readings: DataFrame) -> DataFrame:
 def readings_to_curves(readings: DataFrame) -> DataFrame:
     """``meter, date, slots (96 values, NULL where missing), n_filled``.
 
-    A meter-day holds at most 96 quarter-hour readings after de-duplication,
-    so the per-day collection is bounded.
+    Every slot is an aggregate of its own: after de-duplication it has one
+    reading at most, and a task holds finished curves instead of lists of readings.
     """
     slotted = quarter_hour_slots(readings)
+    slots = ", ".join(f"max(value_dec) FILTER (WHERE slot = {k})" for k in range(1, N_SLOTS + 1))
     grouped = slotted.groupBy("meter", "date").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "value_dec"))).alias("_m")
+        F.expr(f"array({slots})").alias("slots_dec"), F.count(F.lit(1)).alias("_n")
     )
-    slots = F.transform(F.sequence(F.lit(1), F.lit(N_SLOTS)), lambda k: F.element_at(F.col("_m"), k))
     return grouped.select(
         "meter",
         "date",
-        slots.cast("array<double>").alias("slots"),
-        F.size("_m").cast("int").alias("n_filled"),
-        slots.alias("slots_dec"),
+        F.col("slots_dec").cast("array<double>").alias("slots"),
+        F.col("_n").cast("int").alias("n_filled"),
+        "slots_dec",
     )
 
 

@@ -55,6 +55,21 @@ def test_completeness_gap_runs_and_daily_totals(two_days):
     assert rows(R.readings_daily_usage(two_days).select("meter", "n_readings", "sum_value")) == [("a", 3, 6.2), ("b", 1, 4.0)]
 
 
+def test_daily_views_reuse_the_shuffle_of_the_readings(two_days):
+    for view in (R.readings_to_curves, R.readings_completeness, R.readings_daily_usage):
+        plan = view(two_days)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1, plan
+
+
+def test_readings_without_meter_or_time_collapse_like_others(spark):
+    early, late, mark = dt.datetime(2024, 5, 2), dt.datetime(2024, 5, 3), dt.datetime(2024, 5, 1)
+    data = [(m, t, Decimal(v), at) for m in ("a", None) for t in (mark, None) for v, at in ((2, late), (3, early), (1, early))]
+    readings = spark.createDataFrame(data, "meter string, read_ts timestamp_ntz, value_dec decimal(28,10), recv_ts timestamp_ntz")
+    want = [(m, t, 1.0, early, 3) for m in ("a", None) for t in (mark, None)]
+    assert rows(R.readings_dedupe(readings).drop("value_dec")) == sorted(want, key=repr)
+    assert R.readings_to_curves(R.readings_dedupe(readings.limit(0))).count() == 0
+
+
 def export(spark, data):
     """Made-up export rows: id, day, completeness flag, and the slot from which all values are 0."""
     names = ["ID", "DATA_DATE", "DATA_WHOLE_FLAGS", *(f"P{k}" for k in range(1, 97))]
