curve_repair: shuffle each export row once

Symptom: curve_repair sent the 96 values of each export row twice, once as a candidate for the day's valid curve and once as usable cells, on top of two shuffles of the reading feed.
Evidence: over 57 thousand export rows and 4.1 million readings (0.06 GB) the export's shuffle wrote 46 MB, and the two of the feed 74 and 57 MB.
Fix: one set of distinct rows is gathered per meter and day, with a mark for valid rows and the end of each row's measured part; usable cells are read off it after the shuffle. The join with the feed merges both sides where they lie and never broadcasts curves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1093 -> 663 s, shuffle 1.97 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 268 -> 472 MB; at 6 GB of input CPU 5667 -> 2634 s, shuffle 13.42 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 235 -> 270 MB; with hot keys, at 1 GB of input CPU 955 -> 657 s, shuffle 1.94 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 23 -> 29 s, peak JVM execution memory of a task 268 -> 473 MB.

@@ -186,19 +186,25 @@ def repair_curves(export: DataFrame, reading_curves: DataFrame) -> DataFrame:
     """
     measured_from_end = F.array_position(F.reverse(F.transform("slots_dec", lambda x: F.coalesce(x != 0, F.lit(True)))), True)
     cut_after = F.when(F.col("complete"), N_SLOTS).when(measured_from_end == 0, 0).otherwise(N_SLOTS + 1 - measured_from_end)
-    rows = parse_export(export).where((F.col("id") != "") & F.col("date").isNotNull()).withColumn("_end", cut_after)
-    usable = F.transform("slots_dec", lambda x, i: F.when((x >= 0) & (i < F.col("_end")), x))
-    valid = F.when(F.col("reason").isNull(), F.struct("slots_dec", "complete"))
-    days = rows.groupBy("id", "date").agg(F.collect_set(valid).alias("cands"), F.collect_set(usable).alias("_usable"))
-    faulty = decide_days(days, "_usable").where(~F.coalesce("complete", F.lit(False)))
+    rows = parse_export(export).where((F.col("id") != "") & F.col("date").isNotNull())
+    # Each distinct row is shuffled once, for both the choice of a valid curve and its usable cells.
+    row = F.struct("slots_dec", "complete", F.col("reason").isNull().alias("valid"), cut_after.alias("end"))
+    days = rows.groupBy("id", "date").agg(F.collect_set(row).alias("_rows"))
+    cands = F.filter("_rows", lambda r: r["valid"])
+    faulty = decide_days(days.withColumn("cands", cands), "_rows").where(~F.coalesce("complete", F.lit(False)))
+
+    def usable(r, i):
+        value = F.get(r["slots_dec"], i)
+        return F.when((value >= 0) & (i < r["end"]), value)
 
     values = F.transform(
         F.sequence(F.lit(0), F.lit(N_SLOTS - 1)),
-        lambda i: F.array_distinct(F.filter(F.transform("_usable", lambda c: F.get(c, i)), lambda x: x.isNotNull())),
+        lambda i: F.array_distinct(F.filter(F.transform("_rows", lambda r: usable(r, i)), lambda x: x.isNotNull())),
     )
     agreed = F.transform(values, lambda v: F.when(F.size(v) == 1, F.get(v, 0)))
     feed = reading_curves.select(F.col("meter").alias("id"), "date", F.col("slots_dec").alias("_feed"))
-    both = faulty.select("id", "date", agreed.alias("_export")).join(feed, ["id", "date"], "left")
+    # Both sides already lie partitioned by meter and day; whole curves are never broadcast.
+    both = faulty.select("id", "date", agreed.alias("_export")).join(feed.hint("merge"), ["id", "date"], "left")
     filled = F.transform("_export", lambda x, i: F.coalesce(x, F.get("_feed", i)))
     present = lambda name: F.size(F.filter(name, lambda x: x.isNotNull()))
     counted = both.withColumn("_slots", filled).withColumns({"n_export": present("_export"), "_filled": present("_slots")})

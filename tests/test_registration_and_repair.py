@@ -92,6 +92,23 @@ def test_faulty_curves_are_filled_from_the_feed(spark):
     assert got.where("id = 'cut'").first()["slots"][4:7] == [2.0, 3.0, 2.0]
 
 
+def test_repair_of_rival_and_odd_rows_moves_each_row_once(spark):
+    def row(meter, day, flag, first):
+        return (meter, day, flag, first, *["1"] * 95)
+
+    data = [
+        row("rivals", "2024/05/01", "1", "2"), row("rivals ", "2024-5-1", "1", "3"), row("rivals", "2024/05/01", "0", "3"),
+        row("settled", "2024/05/01", "1", "2"), row("settled", "2024/05/01", "0", "3"), row("settled", "2024/05/01", "0", None),
+        row("empty", "2024/05/01", "1", None), row(None, "2024/05/01", "0", "1"), row(" ", "2024/05/01", "0", "1"), row("a", None, "0", "1"),
+    ]
+    export = spark.createDataFrame(data, ", ".join(f"{c} string" for c in ["ID", "DATA_DATE", "DATA_WHOLE_FLAGS", *C.SLOT_COLUMNS]))
+    feed = spark.createDataFrame([("rivals", D(2024, 5, 1), [Decimal(5)] * 96)], "meter string, date date, slots_dec array<decimal(28,10)>")
+    got = C.repair_curves(export.union(export), feed)
+    assert rows(got.select("id", "n_export", "n_feed", "n_missing", "usage")) == [("empty", 95, 0, 1, None), ("rivals", 95, 1, 0, 100.0)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("partial_collect_set") == 1 and "BroadcastExchange" not in plan
+
+
 def test_labelled_lines_are_parsed_or_rejected(spark):
     lines = ["1.5 1:2 3:0 10:-1e1 ", "# note", "", "7", "x 1:2", "1 2:1 2:3", "1 0:1", "1 1:2f", "1 1:1:1", "1e999 1:1", None]
     points, malformed = G.labelled_points(spark.createDataFrame([(x,) for x in lines], "line string"))
