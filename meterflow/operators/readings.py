curves_readings_reconcile: merge curves and readings where they lie

Symptom: curves_readings_reconcile shuffled the reading feed twice, and Spark's first plan broadcast all curves of the export, however many there are.
Evidence: over 57 thousand export rows and 4.1 million readings (0.06 GB) the feed's shuffles wrote 74 and 57 MB and the export's 39 MB; the plan held a broadcast of whole curves, whose arrays Spark takes for single values, and only adaptive planning withdrew it.
Fix: both sides arrive partitioned by meter and day, so the join is told to merge them in place. The feed's second shuffle went with the change to readings_to_curves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 964 -> 654 s, shuffle 1.89 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 268 -> 507 MB; at 6 GB of input CPU 5502 -> 2821 s, shuffle 12.96 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 235 -> 271 MB; with hot keys, at 1 GB of input CPU 944 -> 653 s, shuffle 1.81 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 268 -> 508 MB.

@@ -205,10 +205,12 @@ def curves_readings_reconcile(canonical: DataFrame, reading_curves: DataFrame, t
 
     ``n_both`` slots are filled in both; ``n_diff`` of them differ by more
     than ``tolerance``; ``curve_sum`` and ``reading_sum`` are exact sums over
-    those slots.  The join is on ``(id, date)``, one row per side.
+    those slots.  The join is on ``(id, date)``, one row per side.  Both sides
+    already lie partitioned by these, so they merge in place; Spark takes a
+    curve's array for a single value and would broadcast all curves.
     """
     feed = reading_curves.select(F.col("meter").alias("id"), "date", F.col("slots_dec").alias("_r"))
-    joined = canonical.select("id", "date", F.col("slots_dec").alias("_c")).join(feed, ["id", "date"])
+    joined = canonical.select("id", "date", F.col("slots_dec").alias("_c")).hint("merge").join(feed, ["id", "date"])
     pairs = F.arrays_zip(F.col("_c").alias("c"), F.col("_r").alias("r"))
     both = F.filter(pairs, lambda p: p["r"].isNotNull())
     tol = F.lit(tolerance).cast("decimal(28,10)")

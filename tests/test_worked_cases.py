@@ -77,6 +77,14 @@ def export(spark, data):
     return spark.createDataFrame(cells, ", ".join(f"{n} string" for n in names))
 
 
+def test_curves_meet_readings_where_they_are(spark, two_days):
+    raw = export(spark, [("a", "2024/05/01", "1", 97), ("a", "2024/05/02", "1", 97), (None, "2024/05/01", "1", 97)])
+    got = R.curves_readings_reconcile(C.canonical_curves(raw.union(raw)), R.readings_to_curves(two_days))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and "BroadcastExchange" not in plan
+    assert rows(got) == [("a", D(2024, 5, 1), 2, 2, 2.0, 3.2)]
+
+
 def test_cut_curves_gaps_and_quality(spark):
     raw = export(spark, [
         ("a", "2024/05/01", "0", 41), ("a", "2024/05/01", "1", 97), ("a", "2024/05/05", "1", 97),
